@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 # ASCII white space allowed around a number: space, tab, LF, VT, FF, CR.
 _WS = "[ \\t\\n\\x0B\\f\\r]*"
-_INTEGER = f"^{_WS}(-?[0-9]+){_WS}\\z"
 # \z, not $: Java's $ also matches before a final line break.
-_CLOCK = "^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\\z"
+_INTEGER = f"^{_WS}-?[0-9]+{_WS}\\z"
+# One or two digits per part, hour 0-23, minute and second 0-59.
+_CLOCK = "^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,34 +27,27 @@ def strict_bigint(c: Column | str) -> Column:
     64-bit range, ignoring surrounding ASCII white space; NULL otherwise.
 
     Decimals (``12.5``, ``12.0``), exponents, hex, ``NaN``, non-ASCII digits,
-    empty text and values from 2**63 up all give NULL.
+    empty text and values from 2**63 up all give NULL. The pattern admits only
+    well-formed text; the cast (which trims the white space) then rejects
+    values out of range.
     """
     c = _col(c)
-    digits = F.regexp_extract(c, _INTEGER, 1)
-    return F.when(c.rlike(_INTEGER), digits.try_cast("bigint"))
+    return F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
 
 
 def valid_clock(c: Column | str) -> Column:
     """True when the text is H:M:S with one or two ASCII digits per part,
     hour 0-23 and minute and second 0-59; NULL input gives NULL."""
-    c = _col(c)
-    h = F.regexp_extract(c, _CLOCK, 1).try_cast("int")
-    m = F.regexp_extract(c, _CLOCK, 2).try_cast("int")
-    s = F.regexp_extract(c, _CLOCK, 3).try_cast("int")
-    return c.rlike(_CLOCK) & (h <= 23) & (m <= 59) & (s <= 59)
+    return _col(c).rlike(_CLOCK)
 
 
 def clock_to_ts(c: Column | str) -> Column:
     """The log's date-less clock as a TIMESTAMP_NTZ on 1970-01-01; NULL when
     the text is not a valid clock."""
     c = _col(c)
-    h = F.regexp_extract(c, _CLOCK, 1).try_cast("int")
-    m = F.regexp_extract(c, _CLOCK, 2).try_cast("int")
-    s = F.regexp_extract(c, _CLOCK, 3).try_cast("int")
-    return F.when(
-        valid_clock(c),
-        F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), h, m, s),
-    )
+    parts = F.split(c, ":")
+    h, m, s = (F.get(parts, i).cast("int") for i in range(3))
+    return F.when(valid_clock(c), F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), h, m, s))
 
 
 def clock_text(ts: Column | str) -> Column:

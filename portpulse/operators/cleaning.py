@@ -48,8 +48,15 @@ def typed_samples(raw: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(typed: DataFrame) -> DataFrame:
-    """Typed rows whose clock and four numbers are all present."""
-    return typed.na.drop(subset=["ts", *NUMERIC])
+    """Typed rows whose clock and four numbers are all present.
+
+    Written as explicit ``isNotNull`` tests so the optimizer knows these
+    columns are never NULL downstream (it then adds no extra filters to one
+    side of later self-joins, and their shuffles can be shared)."""
+    cond = F.col("ts").isNotNull()
+    for c in NUMERIC:
+        cond = cond & F.col(c).isNotNull()
+    return typed.where(cond)
 
 
 def clean_samples(raw: DataFrame, mgmt_port: int = MGMT_PORT) -> DataFrame:

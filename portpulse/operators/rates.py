@@ -50,12 +50,13 @@ class SeriesOrder:
     bucket: Column
 
     @staticmethod
-    def clock(unit: str = "minute") -> SeriesOrder:
-        """Clock then ``seq``; buckets are clock minutes (or ``unit``)."""
+    def clock(unit: str = "hour") -> SeriesOrder:
+        """Clock then ``seq``; buckets are clock hours (or ``unit``). With
+        5-second polls a port adds 720 rows to an hour bucket per day."""
         return SeriesOrder(("ts", "seq"), clock_bucket("ts", unit))
 
     @staticmethod
-    def arrival(bits: int = 16) -> SeriesOrder:
+    def arrival(bits: int = 20) -> SeriesOrder:
         """``seq`` alone; buckets are blocks of 2**bits sequence numbers."""
         return SeriesOrder(("seq",), seq_bucket("seq", bits))
 

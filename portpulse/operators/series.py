@@ -21,6 +21,12 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _carry_join(rows: DataFrame, carry: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Left join of rows to their bucket's carried values, on the keys the
+    rows are already partitioned by."""
+    return rows.join(carry, list(part), "left")
+
+
 def previous_in_series(
     df: DataFrame,
     series: Sequence[str],
@@ -42,15 +48,15 @@ def previous_in_series(
         "*",
         *[F.lag(v).over(w).alias(f"__lag_{v}") for v in values],
         F.lag(marker).over(w).isNull().alias("__first"),
+        F.lead(marker).over(w).isNull().alias("__last"),
     )
-    # Last row of each bucket, then the last row of the previous non-empty
+    # The last row of each bucket, flagged in the same window pass (so the
+    # shuffle above is shared), then the last row of the previous non-empty
     # bucket of the series: what the first row of a bucket follows.
-    tails = local.groupBy(*part).agg(
-        F.max_by(F.struct(*_cols(values)), F.struct(*_cols(order))).alias("__tail")
-    )
+    tails = local.where("__last").select(*part, F.struct(*_cols(values)).alias("__tail"))
     wb = Window.partitionBy(*series).orderBy(bucket)
     carry = tails.select(*part, F.lag("__tail").over(wb).alias("__carry"))
-    out = local.join(carry, part, "left")
+    out = _carry_join(local, carry, part)
     return out.select(
         *df.columns,
         *[
@@ -73,14 +79,16 @@ def fill_forward_in_series(
     """Add ``name``: the last non-NULL ``value`` at or before each row of its
     series, in ``order``."""
     part = [*series, bucket]
-    w = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("__ff", F.last(value, ignorenulls=True).over(w))
-    tails = local.groupBy(*part).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*_cols(order)))).alias("__tail")
+    w = Window.partitionBy(*part).orderBy(*_cols(order))
+    local = df.select(
+        "*",
+        F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__ff"),
+        F.lead(order[-1]).over(w).isNull().alias("__last"),
     )
+    tails = local.where("__last").select(*part, F.col("__ff").alias("__tail"))
     wb = Window.partitionBy(*series).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*part, F.last("__tail", ignorenulls=True).over(wb).alias("__carry"))
-    out = local.join(carry, part, "left")
+    out = _carry_join(local, carry, part)
     return out.select(*df.columns, F.coalesce("__ff", "__carry").alias(name))
 
 
@@ -114,11 +122,11 @@ def global_position(
     return out.select(*df.columns, (F.col("__off") + F.col("__rn")).cast("bigint").alias(name))
 
 
-def clock_bucket(ts: str = "ts", unit: str = "minute") -> Column:
+def clock_bucket(ts: str = "ts", unit: str = "hour") -> Column:
     """Bucket of a clock-ordered series: the timestamp truncated to ``unit``."""
     return F.date_trunc(unit, F.col(ts))
 
 
-def seq_bucket(seq: str = "seq", bits: int = 16) -> Column:
+def seq_bucket(seq: str = "seq", bits: int = 20) -> Column:
     """Bucket of an arrival-ordered series: blocks of 2**bits sequence numbers."""
     return F.shiftright(F.col(seq), bits)
