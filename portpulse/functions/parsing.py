@@ -45,9 +45,9 @@ def clock_to_ts(c: Column | str) -> Column:
     """The log's date-less clock as a TIMESTAMP_NTZ on 1970-01-01; NULL when
     the text is not a valid clock."""
     c = _col(c)
-    parts = F.split(c, ":")
-    h, m, s = (F.get(parts, i).cast("int") for i in range(3))
-    return F.when(valid_clock(c), F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), h, m, s))
+    # The pattern has already checked every part and range; the cast only
+    # converts the text.
+    return F.when(valid_clock(c), F.concat(F.lit("1970-01-01 "), c).try_cast("timestamp_ntz"))
 
 
 def clock_text(ts: Column | str) -> Column:
