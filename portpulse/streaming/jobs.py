@@ -56,6 +56,26 @@ def ingest_counters(raw: DataFrame, out: str, checkpoint: str, trigger: str | No
     )
 
 
+def ingest_replies(replies: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Flatten streamed port-statistics replies into canonical samples under
+    ``out/port_stats`` (management port skipped) and quarantine replies
+    without a time or switch under ``out/quarantine``; each reply once,
+    across restarts."""
+    from portpulse.sources.replies import ingest_replies as split_replies
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good, bad = split_replies(batch)
+        good.write.mode("overwrite").parquet(f"{out}/port_stats/batch={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+
+    return (
+        replies.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(trigger))
+        .start()
+    )
+
+
 def _model_inputs(features: DataFrame) -> DataFrame:
     """Feature rows on the model's scale, with the keys kept aside."""
     rows = features.select(

@@ -81,3 +81,46 @@ def test_live_switches_stream(spark, scratch):
     got = [tuple(r) for r in jobs.read_live_switches(spark, f"{scratch}/out").collect()]
     assert [g[0] for g in got] == [1]
     assert [tuple(r)[0] for r in switches.live_switches(events).collect()] == [1]
+
+
+def test_reply_ingest_stream_each_reply_once(spark, scratch):
+    import datetime as dt
+
+    from portpulse.sources.replies import ingest_replies
+    from portpulse.sources.tables import PORT_REPLIES
+    from portpulse.streaming.sources import reply_stream
+
+    # Made-up replies: two switches, one reply without a time, one empty body.
+    def rec(p, rx, tx):
+        return {"port_no": p, "rx_bytes": rx, "tx_bytes": tx}
+
+    rows = [
+        (0, dt.datetime(2027, 3, 1, 10, 0, 0), 7, [rec(1, 10, 1), rec(4294967294, 5, 5), rec(2, 20, 2)]),
+        (1, None, 7, [rec(1, 11, 1)]),
+        (2, dt.datetime(2027, 3, 1, 10, 0, 5), 8, []),
+        (3, dt.datetime(2027, 3, 1, 10, 0, 5), 7, [rec(1, 30, None), rec(None, 1, 1)]),
+    ]
+    replies = spark.createDataFrame(rows, PORT_REPLIES)
+    landing = f"{scratch}/landing"
+    _land(replies.where("reply_seq < 2"), landing)
+    _drain(jobs.ingest_replies(reply_stream(spark, landing), f"{scratch}/out", f"{scratch}/ckpt", "available-now"))
+    _land(replies.where("reply_seq >= 2"), landing)
+    _drain(jobs.ingest_replies(reply_stream(spark, landing), f"{scratch}/out", f"{scratch}/ckpt", "available-now"))
+    got = spark.read.parquet(f"{scratch}/out/port_stats").drop("batch")
+    want, _ = ingest_replies(replies)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(r["seq"] for r in got.collect()) == [0, 2, 3 * 65536, 3 * 65536 + 1]
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 1
+
+
+def test_counter_ingest_stream_quarantines_and_adds_each_row_once(spark, scratch):
+    raw = log_frame(spark, EDGE_LOG)
+    landing = f"{scratch}/landing"
+    _land(raw.where("seq < 9"), landing)
+    _drain(jobs.ingest_counters(counter_stream(spark, landing), f"{scratch}/out", f"{scratch}/ckpt", "available-now"))
+    _land(raw.where("seq >= 9"), landing)
+    _drain(jobs.ingest_counters(counter_stream(spark, landing), f"{scratch}/out", f"{scratch}/ckpt", "available-now"))
+    got = spark.read.parquet(f"{scratch}/out/port_stats").drop("batch")
+    assert sorted(r["seq"] for r in got.collect()) == [0, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 13, 14, 15]
+    bad = spark.read.parquet(f"{scratch}/out/quarantine").drop("batch")
+    assert sorted((r["seq"], r["reason"]) for r in bad.collect()) == [(6, "rx_bytes"), (16, "rx_bytes")]
