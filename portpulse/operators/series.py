@@ -103,8 +103,8 @@ def global_position(
     sorted by ``series``, then ``order``.
 
     Rows are numbered inside ``(series, bucket)`` groups; each group's offset
-    is a prefix sum over group sizes. Only the per-series totals (one row per
-    series) go through an unpartitioned window.
+    is a prefix sum over group sizes. Only one row per value of the first
+    series key (per switch) goes through an unpartitioned window.
     """
     part = [*series, bucket]
     w = Window.partitionBy(*part).orderBy(*_cols(order))
@@ -112,16 +112,33 @@ def global_position(
     sizes = local.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
     within = Window.partitionBy(*series).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     bucket_off = sizes.withColumn("__boff", F.coalesce(F.sum("__n").over(within), F.lit(0)))
-    totals = sizes.groupBy(*series).agg(F.sum("__n").alias("__sn"))
-    across = Window.orderBy(*_cols(series)).rowsBetween(Window.unboundedPreceding, -1)
-    series_off = totals.select(*series, F.coalesce(F.sum("__sn").over(across), F.lit(0)).alias("__soff"))
-    offsets = bucket_off.join(series_off, list(series)).select(
+    offsets = bucket_off.join(_series_offsets(sizes, list(series)), list(series)).select(
         *part, (F.col("__soff") + F.col("__boff")).alias("__off")
     )
     out = local.join(offsets, part)
     return out.select(*df.columns, (F.col("__off") + F.col("__rn")).cast("bigint").alias(name))
 
 
+def _series_offsets(sizes: DataFrame, series: list[str]) -> DataFrame:
+    """Rows before each series in ``series`` order, as ``__soff``.
+
+    A prefix sum over the series, taken level by level: the first key's
+    groups (for example switches) get offsets from an ordered window over one
+    row per group, and the series within a group from a window partitioned by
+    that group, so no single task sees every series."""
+    totals = sizes.groupBy(*series).agg(F.sum("__n").alias("__sn"))
+    head, rest = series[0], series[1:]
+    if not rest:
+        across = Window.orderBy(head).rowsBetween(Window.unboundedPreceding, -1)
+        return totals.select(head, F.coalesce(F.sum("__sn").over(across), F.lit(0)).alias("__soff"))
+    groups = totals.groupBy(head).agg(F.sum("__sn").alias("__gn"))
+    across = Window.orderBy(head).rowsBetween(Window.unboundedPreceding, -1)
+    group_off = groups.select(head, F.coalesce(F.sum("__gn").over(across), F.lit(0)).alias("__goff"))
+    inside = Window.partitionBy(head).orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)
+    within = totals.select(*series, F.coalesce(F.sum("__sn").over(inside), F.lit(0)).alias("__woff"))
+    return within.join(group_off, head).select(*series, (F.col("__goff") + F.col("__woff")).alias("__soff"))
+
+
 def clock_bucket(ts: str = "ts", unit: str = "hour") -> Column:
     """Bucket of a clock-ordered series: the timestamp truncated to ``unit``."""
     return F.date_trunc(unit, F.col(ts))

@@ -58,12 +58,14 @@ def switch_traffic_totals(features: DataFrame) -> DataFrame:
 def heavy_hitter_ports(features: DataFrame, share: float = 0.01) -> DataFrame:
     """Ports carrying more than ``share`` of all received bytes."""
     per_port = features.groupBy(*SERIES).agg(F.sum("rx_rate").alias("rx_total"))
-    # One row per port: the grand total is a window over the port summary.
-    total = F.sum("rx_total").over(Window.partitionBy())
-    scored = per_port.withColumn("__total", total)
-    return scored.where(
-        (F.col("__total") > 0) & (F.col("rx_total") > F.lit(share) * F.col("__total"))
-    ).select(*SERIES, "rx_total", (F.col("rx_total") / F.col("__total")).alias("share"))
+    # The grand total is one number: computed by its own aggregate, then used
+    # as a literal, so no task ever sees every port at once.
+    total = per_port.agg(F.sum("rx_total")).first()[0] or 0
+    if total <= 0:
+        return per_port.where(F.lit(False)).select(*SERIES, "rx_total", F.lit(0.0).alias("share"))
+    return per_port.where(F.col("rx_total") > F.lit(share * total)).select(
+        *SERIES, "rx_total", (F.col("rx_total") / F.lit(float(total))).alias("share")
+    )
 
 
 def rate_quantiles(features: DataFrame, accuracy: int = 10000) -> DataFrame:
