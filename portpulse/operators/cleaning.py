@@ -16,6 +16,19 @@ from portpulse.functions.parsing import clock_to_ts, strict_bigint
 NUMERIC = ["datapath", "port", "rx_bytes", "tx_bytes"]
 
 
+def where_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that a projection just parsed, parsing each field once.
+
+    The optimizer moves filters below projections by substituting each
+    column with its expression, so a filter on parsed fields would parse them
+    once to filter and again to output. A partition-id column (its value is
+    not fixed by the row, so filters are never moved below it) referenced by
+    the condition keeps the filter above the parsing projection.
+    """
+    fenced = parsed.withColumn("__parsed_in", F.spark_partition_id())
+    return fenced.where(condition & (F.col("__parsed_in") >= 0)).drop("__parsed_in")
+
+
 def is_mgmt_port(port_text: Column | str = "port", mgmt_port: int = MGMT_PORT) -> Column:
     """True when the port text is a valid integer equal to the management port."""
     return F.coalesce(strict_bigint(port_text) == F.lit(mgmt_port), F.lit(False))
@@ -53,17 +66,20 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
     Written as explicit ``isNotNull`` tests so the optimizer knows these
     columns are never NULL downstream (it then adds no extra filters to one
     side of later self-joins, and their shuffles can be shared)."""
+    return where_parsed(typed, _complete())
+
+
+def _complete() -> Column:
     cond = F.col("ts").isNotNull()
     for c in NUMERIC:
         cond = cond & F.col(c).isNotNull()
-    return typed.where(cond)
+    return cond
 
 
 def clean_samples(raw: DataFrame, mgmt_port: int = MGMT_PORT) -> DataFrame:
     """Canonical samples of a raw log: valid rows off the management port,
     typed. Repeated rows stay separate samples under their own ``seq``."""
-    typed = drop_incomplete(typed_samples(raw))
-    return typed.where(F.col("port") != F.lit(mgmt_port))
+    return where_parsed(typed_samples(raw), _complete() & (F.col("port") != F.lit(mgmt_port)))
 
 
 def ingest_counter_log(raw: DataFrame, mgmt_port: int = MGMT_PORT) -> tuple[DataFrame, DataFrame]:
@@ -72,11 +88,14 @@ def ingest_counter_log(raw: DataFrame, mgmt_port: int = MGMT_PORT) -> tuple[Data
     Management-port rows go to neither output. ``quarantine`` carries the
     raw row and ``reason``: the first field, in log order, that failed.
     """
-    typed = raw.select(
-        "*",
-        clock_to_ts("timestamp").alias("__ts"),
-        *[strict_bigint(c).alias(f"__{c}") for c in NUMERIC],
-    ).where(~F.coalesce(F.col("__port") == F.lit(mgmt_port), F.lit(False)))
+    typed = where_parsed(
+        raw.select(
+            "*",
+            clock_to_ts("timestamp").alias("__ts"),
+            *[strict_bigint(c).alias(f"__{c}") for c in NUMERIC],
+        ),
+        ~F.coalesce(F.col("__port") == F.lit(mgmt_port), F.lit(False)),
+    )
     reason = (
         F.when(F.col("__ts").isNull(), F.lit("timestamp"))
         .when(F.col("__datapath").isNull(), F.lit("datapath"))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from portpulse.constants import LOG_COLUMNS, LOG_HEADER, MGMT_PORT
 from portpulse.functions.parsing import clock_to_ts, strict_bigint
+from portpulse.operators.cleaning import where_parsed
 from portpulse.operators.series import global_position
 
 LOG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOG_COLUMNS])
@@ -115,10 +116,10 @@ def parse_lines(lines: DataFrame, mgmt_port: int = MGMT_PORT) -> tuple[DataFrame
         )
     )
     flagged = typed.withColumn("reason", reason)
-    good = flagged.where(F.col("reason").isNull() & (F.col("port") != F.lit(mgmt_port))).select(
+    good = where_parsed(flagged, F.col("reason").isNull() & (F.col("port") != F.lit(mgmt_port))).select(
         "line_id", "file", "line_no", "ts", "datapath", "port", "rx_bytes", "tx_bytes"
     )
-    bad = flagged.where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "reason")
+    bad = where_parsed(flagged, F.col("reason").isNotNull()).select("line_id", "file", "line_no", "reason")
     return good, bad
 
 
