@@ -239,6 +239,25 @@ FROM sessions GROUP BY datapath
 """
 
 
+def poll_outside_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies received while their switch was not connected."""
+    return switches.polls_outside_sessions(_replies(spark, tables_dir), _events(spark, tables_dir))
+
+
+POLL_OUTSIDE_SESSION_SQL = """
+WITH e AS (SELECT datapath, ts, 0 AS kind, seq AS id, state, seq AS event_seq FROM switch_events
+           WHERE state IN ('MAIN', 'DEAD') AND datapath IS NOT NULL),
+r AS (SELECT datapath, ts, 1 AS kind, reply_seq AS id, CAST(NULL AS VARCHAR) AS state, CAST(NULL AS BIGINT) AS event_seq
+      FROM port_replies WHERE ts IS NOT NULL AND datapath IS NOT NULL),
+b AS (SELECT * FROM e UNION ALL SELECT * FROM r),
+f AS (SELECT *, last_value(state IGNORE NULLS) OVER w AS last_state,
+             last_value(event_seq IGNORE NULLS) OVER w AS last_event_seq
+      FROM b WINDOW w AS (PARTITION BY datapath ORDER BY ts, kind, id ROWS UNBOUNDED PRECEDING))
+SELECT id AS reply_seq, datapath, ts, last_event_seq, last_state FROM f
+WHERE kind = 1 AND last_state IS DISTINCT FROM 'MAIN'
+"""
+
+
 # ---------------------------------------------------------------- comparison runs
 
 
