@@ -15,7 +15,8 @@ from portpulse.functions.parsing import clock_to_ts
 from portpulse.functions.traffic import congestion_status, from_log, to_log
 from portpulse.operators import cleaning, rates
 from portpulse.plans import duck
-from portpulse.sources.tables import read_table
+from portpulse.session import new_run_dir
+from portpulse.sources.tables import PORT_STATS, read_table
 
 
 def counter_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,10 +79,25 @@ WHERE ts IS NOT NULL AND datapath IS NOT NULL AND port IS NOT NULL
 """
 
 
-def counter_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical typed samples of the raw log (quarantined rows left out)."""
-    good, _ = cleaning.ingest_counter_log(counter_log(spark, tables_dir))
-    return good
+def counter_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the raw log into the canonical ``port_stats`` table (and the
+    quarantine) under ``out_dir`` incrementally, and return the table.
+
+    The ingest is a checkpointed stream run until the table's files are
+    drained; run again with the same ``out_dir`` it adds only files it has
+    not seen, so no ``seq`` is added twice."""
+    from portpulse.streaming.jobs import ingest_counters
+    from portpulse.streaming.sources import table_stream
+
+    out = out_dir or new_run_dir(spark, "counter-ingest")
+    query = ingest_counters(table_stream(spark, tables_dir, "counter_log"), out, f"{out}/_checkpoint", "available-now")
+    query.awaitTermination()
+    return read_port_stats(spark, out)
+
+
+def read_port_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The canonical samples an ingest wrote under ``out_dir``."""
+    return spark.read.parquet(f"{out_dir}/port_stats").select(*PORT_STATS.fieldNames())
 
 
 COUNTER_LOG_INGEST_SQL = f"WITH {duck.TYPED},\n{duck.CLEAN}\nSELECT * FROM clean"

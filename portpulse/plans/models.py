@@ -123,6 +123,8 @@ def model_comparison(spark: SparkSession, tables_dir: str, results_path: str | N
     results, _ = compare.compare_models(spark, _log_rows(spark, tables_dir))
     path = results_path or new_run_dir(spark, "model-comparison")
     results_sink.write_results(results, path)
+    # The best model by MAE (first listed wins a tie), reported beside it.
+    results_sink.write_results(compare.best_of(results), f"{path.rstrip('/')}-best")
     return results_sink.read_results(spark, path)
 
 

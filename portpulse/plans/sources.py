@@ -51,10 +51,15 @@ FROM log_lines WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''
 """
 
 
-def log_file_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed counter rows parsed from raw log lines (bad lines left out)."""
-    good, _ = csv_log.parse_lines(_lines(spark, tables_dir))
-    return good
+def log_file_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse raw log lines into a table of typed counter rows (under
+    ``out_dir/rows``) and a quarantine of malformed lines with file, line
+    number and reason (``out_dir/quarantine``); return the typed rows."""
+    out = out_dir or new_run_dir(spark, "log-parse")
+    good, bad = csv_log.parse_lines(_lines(spark, tables_dir))
+    good.write.mode("overwrite").parquet(f"{out}/rows")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/rows")
 
 
 def _field(i: int) -> str:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portpulse.sources.tables import COUNTER_LOG, PORT_REPLIES, SWITCH_EVENTS
+from portpulse.sources.tables import COUNTER_LOG, PORT_REPLIES, SCHEMAS, SWITCH_EVENTS
 
 # Default trigger of the live jobs: the collector polls every 5 seconds.
 POLL_TRIGGER = "5 seconds"
@@ -40,6 +40,16 @@ def switch_event_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return _stream(spark, SWITCH_EVENTS, landing, max_files_per_trigger)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table read as a stream, for incremental ingest: each run
+    (``available-now``) reads only the files its checkpoint has not seen, so a
+    rerun after a stop adds nothing twice. The file source wants a folder or
+    a pattern; ``[c]ounter_log.parquet`` is a pattern that matches exactly one
+    name."""
+    pattern = f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+    return spark.readStream.schema(SCHEMAS[name]).option("basePath", tables_dir).parquet(pattern)
+
+
 def trigger_options(trigger: str | None) -> dict:
     """``writeStream.trigger`` arguments: a processing-time interval such as
     ``"5 seconds"``, or ``"available-now"`` to drain what has landed and stop."""

@@ -124,3 +124,12 @@ def test_counter_ingest_stream_quarantines_and_adds_each_row_once(spark, scratch
     assert sorted(r["seq"] for r in got.collect()) == [0, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 13, 14, 15]
     bad = spark.read.parquet(f"{scratch}/out/quarantine").drop("batch")
     assert sorted((r["seq"], r["reason"]) for r in bad.collect()) == [(6, "rx_bytes"), (16, "rx_bytes")]
+
+
+def test_table_ingest_rerun_adds_nothing(spark, sf001, scratch):
+    from portpulse.plans.counters import counter_log_ingest
+
+    first = counter_log_ingest(spark, sf001, out_dir=scratch).count()
+    again = counter_log_ingest(spark, sf001, out_dir=scratch)
+    assert again.count() == first
+    assert again.select("seq").distinct().count() == first
