@@ -28,8 +28,16 @@ def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_samples(counter_log(spark, tables_dir))
 
 
+def series_order(spark: SparkSession, tables_dir: str, order: str = "clock") -> rates.SeriesOrder | str:
+    """The series order for this table: clock buckets sized by its row count
+    (a metadata-only count for Parquet)."""
+    if order != "clock":
+        return order
+    return rates.SeriesOrder.clock(rates.clock_unit_for(counter_log(spark, tables_dir).count()))
+
+
 def features(spark: SparkSession, tables_dir: str, order: str = "clock") -> DataFrame:
-    return rates.rate_features(samples(spark, tables_dir), order)
+    return rates.rate_features(samples(spark, tables_dir), series_order(spark, tables_dir, order))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -107,7 +115,7 @@ COUNTER_LOG_INGEST_SQL = f"WITH {duck.TYPED},\n{duck.CLEAN}\nSELECT * FROM clean
 
 
 def counter_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = rates.counter_deltas(samples(spark, tables_dir))
+    d = rates.counter_deltas(samples(spark, tables_dir), series_order(spark, tables_dir))
     return rates.public(d, rates.DELTA_COLUMNS)
 
 
@@ -120,7 +128,7 @@ SELECT seq, ts, datapath, port, rx_bytes, tx_bytes, rx_rate, tx_rate FROM deltas
 
 
 def drop_first_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = rates.drop_first_sample(rates.counter_deltas(samples(spark, tables_dir)))
+    d = rates.drop_first_sample(rates.counter_deltas(samples(spark, tables_dir), series_order(spark, tables_dir)))
     return rates.public(d, rates.DELTA_COLUMNS)
 
 
@@ -128,7 +136,7 @@ DROP_FIRST_SAMPLE_SQL = COUNTER_DELTA_SQL + " WHERE rx_rate IS NOT NULL AND tx_r
 
 
 def _surviving(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = rates.counter_deltas(samples(spark, tables_dir))
+    d = rates.counter_deltas(samples(spark, tables_dir), series_order(spark, tables_dir))
     return rates.drop_counter_resets(rates.drop_first_sample(d))
 
 
@@ -140,7 +148,7 @@ COUNTER_RESET_FILTER_SQL = COUNTER_DELTA_SQL + " WHERE rx_rate >= 0 AND tx_rate
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lagged = rates.lag_features(_surviving(spark, tables_dir))
+    lagged = rates.lag_features(_surviving(spark, tables_dir), series_order(spark, tables_dir))
     return rates.public(lagged, rates.FEATURE_COLUMNS)
 
 
@@ -156,7 +164,7 @@ FROM lagged
 
 
 def drop_lag_warmup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lagged = rates.drop_lag_warmup(rates.lag_features(_surviving(spark, tables_dir)))
+    lagged = rates.drop_lag_warmup(rates.lag_features(_surviving(spark, tables_dir), series_order(spark, tables_dir)))
     return rates.public(lagged, rates.FEATURE_COLUMNS)
 
 
@@ -197,7 +205,7 @@ NEW_ROWS_SINCE_SQL = (
 
 
 def time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.time_index(_surviving(spark, tables_dir))
+    return rates.time_index(_surviving(spark, tables_dir), series_order(spark, tables_dir))
 
 
 TIME_INDEX_SQL = f"""
@@ -210,7 +218,7 @@ SELECT seq, row_number() OVER (ORDER BY datapath, port, ts, seq) - 1 AS time_ind
 
 
 def series_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.series_sort(samples(spark, tables_dir))
+    return rates.series_sort(samples(spark, tables_dir), series_order(spark, tables_dir))
 
 
 SERIES_SORT_SQL = f"""
@@ -320,13 +328,14 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many raw rows each cleaning rule removed, and the feature rows left."""
     raw = counter_log(spark, tables_dir)
     good, bad = cleaning.ingest_counter_log(raw)
-    deltas = rates.counter_deltas(good)
+    order = series_order(spark, tables_dir)
+    deltas = rates.counter_deltas(good, order)
     fate_delta = (
         F.when(F.col("rx_rate").isNull() | F.col("tx_rate").isNull(), F.lit("first_sample_rows"))
         .when((F.col("rx_rate") < 0) | (F.col("tx_rate") < 0), F.lit("negative_rows"))
     )
     dropped = deltas.select(fate_delta.alias("fate")).where(F.col("fate").isNotNull())
-    lagged = rates.lag_features(rates.drop_counter_resets(rates.drop_first_sample(deltas)))
+    lagged = rates.lag_features(rates.drop_counter_resets(rates.drop_first_sample(deltas)), order)
     kept = lagged.select(
         F.when(F.col("rx_rate_lag1").isNull() | F.col("tx_rate_lag1").isNull(), F.lit("warmup_rows"))
         .otherwise(F.lit("feature_rows"))

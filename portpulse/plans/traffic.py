@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portpulse.operators import audits, rates, traffic
 from portpulse.plans import duck
-from portpulse.plans.counters import counter_log, rate_features, samples
+from portpulse.plans.counters import counter_log, rate_features, samples, series_order
 
 _DELTAS = f"WITH {duck.TYPED},\n{duck.CLEAN},\n{duck.deltas()}"
 _FEATURES = f"WITH {duck.pipeline()}"
@@ -89,7 +89,7 @@ FROM c ORDER BY congested DESC, datapath, port LIMIT 10
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.status_transitions(rate_features(spark, tables_dir))
+    return traffic.status_transitions(rate_features(spark, tables_dir), series_order(spark, tables_dir))
 
 
 STATUS_TRANSITIONS_SQL = f"""{_FEATURES},
@@ -101,7 +101,7 @@ SELECT from_status, to_status, count(*) AS transitions FROM p WHERE from_status
 
 
 def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.congestion_episodes(rate_features(spark, tables_dir))
+    return traffic.congestion_episodes(rate_features(spark, tables_dir), series_order(spark, tables_dir))
 
 
 CONGESTION_EPISODES_SQL = f"""{_FEATURES},
@@ -151,7 +151,7 @@ FROM e
 
 
 def _deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = rates.counter_deltas(samples(spark, tables_dir))
+    d = rates.counter_deltas(samples(spark, tables_dir), series_order(spark, tables_dir))
     return rates.public(rates.drop_first_sample(d), rates.DELTA_COLUMNS)
 
 
@@ -179,7 +179,7 @@ HAVING count(DISTINCT port) >= 2 AND bool_and(rx_rate < 0 AND tx_rate < 0)
 
 
 def poll_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.poll_gaps(samples(spark, tables_dir))
+    return audits.poll_gaps(samples(spark, tables_dir), order=series_order(spark, tables_dir))
 
 
 POLL_GAP_REPORT_SQL = f"""WITH {duck.TYPED},
