@@ -202,9 +202,9 @@ def late_replay(raw: DataFrame, history: str, out: str, checkpoint: str, trigger
 
     Each batch is kept under ``history/batch=<id>``; the series it touches are
     rebuilt from all history in clock order, and only the batch's own rows
-    are written (to ``out/batch=<id>``). Earlier output is never changed, so
-    a late row gets rates against its clock-sorted predecessors while rows
-    already emitted keep the values they had."""
+    are written (to ``out/batch=<id>``) with their status. Earlier output is
+    never changed, so a late row gets rates against its clock-sorted
+    predecessors while rows already emitted keep the values they had."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -214,7 +214,7 @@ def late_replay(raw: DataFrame, history: str, out: str, checkpoint: str, trigger
         touched = clean_samples(mine).select(*SERIES).distinct()
         related = clean_samples(past).join(touched, list(SERIES), "left_semi")
         feats = rate_features(related, "clock")
-        new = feats.join(mine.select("seq"), "seq", "left_semi")
+        new = feats.join(mine.select("seq"), "seq", "left_semi").withColumn("status", congestion_status("rx_rate"))
         new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     return (
