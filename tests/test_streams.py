@@ -133,3 +133,25 @@ def test_table_ingest_rerun_adds_nothing(spark, sf001, scratch):
     again = counter_log_ingest(spark, sf001, out_dir=scratch)
     assert again.count() == first
     assert again.select("seq").distinct().count() == first
+
+
+def test_late_replay_matches_recomputing_each_batch(spark, scratch):
+    raw = log_frame(spark, EDGE_LOG)
+    late = log_frame(spark, "10:00:12,1,1,700000,800", first_seq=17)
+    table = raw.unionByName(late)
+    landing = f"{scratch}/landing"
+    batches = [(0, 7), (7, 11), (11, 17), (17, 18)]
+    for lo, hi in batches:
+        _land(table.where((F.col("seq") >= lo) & (F.col("seq") < hi)), landing)
+    _drain(jobs.late_replay(counter_stream(spark, landing, 1), f"{scratch}/history", f"{scratch}/out", f"{scratch}/ckpt", "available-now"))
+    got = spark.read.parquet(f"{scratch}/out").drop("batch")
+    # Brute force: clock-order features over everything delivered so far,
+    # keeping the rows of the batch just delivered.
+    want = []
+    for lo, hi in batches:
+        seen = cleaning.clean_samples(table.where(F.col("seq") < hi))
+        feats = rates.rate_features(seen, "clock").where((F.col("seq") >= lo) & (F.col("seq") < hi))
+        want += [tuple(r) for r in feats.select(*rates.FEATURE_COLUMNS).collect()]
+    assert sorted(map(tuple, got.select(*rates.FEATURE_COLUMNS).collect())) == sorted(want)
+    row17 = got.where("seq = 17").first()
+    assert (row17["rx_rate"], row17["tx_rate"], row17["rx_rate_lag1"], row17["tx_rate_lag1"]) == (198001, 200, 499999, 300)
