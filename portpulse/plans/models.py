@@ -97,8 +97,12 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_and_predict(spark: SparkSession, tables_dir: str, estimator) -> DataFrame:
-    rows = split_flag(scaled_rows(spark, tables_dir)).persist()
-    model = estimator.fit(rows.where(~F.col("is_test")))
+    rows = split_flag(scaled_rows(spark, tables_dir))
+    train = rows.where(~F.col("is_test")).persist()
+    try:
+        model = estimator.fit(train)
+    finally:
+        train.unpersist()
     return model.transform(rows).select("seq", "is_test", "prediction")
 
 
@@ -131,10 +135,17 @@ def model_comparison(spark: SparkSession, tables_dir: str, results_path: str | N
 def per_switch_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows and byte MAE of each model on each switch."""
     _, pred = compare.compare_models(spark, _log_rows(spark, tables_dir), keep_predictions=True)
-    return pred.groupBy("model", F.col("datapath").cast("bigint").alias("datapath")).agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg(F.abs(F.expm1("label") - F.expm1("prediction"))).alias("mae"),
-    )
+    try:
+        # One row per model and switch: small, so it is kept and the cached
+        # predictions are released.
+        per_switch = pred.groupBy("model", F.col("datapath").cast("bigint").alias("datapath")).agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.avg(F.abs(F.expm1("label") - F.expm1("prediction"))).alias("mae"),
+        )
+        rows = per_switch.collect()
+    finally:
+        pred.unpersist()
+    return spark.createDataFrame(rows, per_switch.schema)
 
 
 def snapshot_train(spark: SparkSession, tables_dir: str, model_dir: str | None = None, cursor: int | None = None) -> DataFrame:

@@ -61,3 +61,33 @@ def test_clock_to_ts(spark, text, expected):
 def test_clock_text_drops_fractions(spark):
     df = spark.createDataFrame([(dt.datetime(2027, 3, 1, 9, 5, 7, 999999),)], "ts timestamp_ntz")
     assert df.select(clock_text("ts").alias("c")).first()["c"] == "09:05:07"
+
+
+def _reference_int(text):
+    """The integer rule in plain Python: optional minus and ASCII digits,
+    surrounding ASCII white space allowed, signed 64-bit range."""
+    if text is None:
+        return None
+    body = text.strip(" \t\n\x0b\x0c\r")
+    digits = body[1:] if body.startswith("-") else body
+    if not digits or any(c not in "0123456789" for c in digits):
+        return None
+    value = int(body)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def test_strict_bigint_matches_plain_rule(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789-+ .eEx\t\r\n") + ["١", "NaN", "9" * 19, "oops"])
+    texts = st.lists(st.lists(alphabet, max_size=8).map("".join), min_size=50, max_size=200)
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r["v"] for r in df.select(strict_bigint("t").alias("v")).collect()]
+        assert got == [_reference_int(t) for t in batch]
+
+    check()
