@@ -20,6 +20,7 @@ _BUCKET = "__bucket"
 
 
 def with_status(features: DataFrame) -> DataFrame:
+    """Feature rows with their congestion status."""
     return features.withColumn("status", congestion_status("rx_rate"))
 
 

@@ -20,6 +20,7 @@ from portpulse.sources.tables import PORT_STATS, read_table
 
 
 def counter_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw counter log."""
     return read_table(spark, tables_dir, "counter_log")
 
 
@@ -37,6 +38,7 @@ def series_order(spark: SparkSession, tables_dir: str, order: str = "clock") ->
 
 
 def features(spark: SparkSession, tables_dir: str, order: str = "clock") -> DataFrame:
+    """Rate features of the counter log in the given series order."""
     return rates.rate_features(samples(spark, tables_dir), series_order(spark, tables_dir, order))
 
 
@@ -115,6 +117,7 @@ COUNTER_LOG_INGEST_SQL = f"WITH {duck.TYPED},\n{duck.CLEAN}\nSELECT * FROM clean
 
 
 def counter_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean sample with its counter deltas (NULL for a series' first)."""
     d = rates.counter_deltas(samples(spark, tables_dir), series_order(spark, tables_dir))
     return rates.public(d, rates.DELTA_COLUMNS)
 
@@ -128,6 +131,7 @@ SELECT seq, ts, datapath, port, rx_bytes, tx_bytes, rx_rate, tx_rate FROM deltas
 
 
 def drop_first_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deltas without each series' first sample."""
     d = rates.drop_first_sample(rates.counter_deltas(samples(spark, tables_dir), series_order(spark, tables_dir)))
     return rates.public(d, rates.DELTA_COLUMNS)
 
@@ -141,6 +145,7 @@ def _surviving(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counter_reset_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals where neither counter went backwards."""
     return rates.public(_surviving(spark, tables_dir), rates.DELTA_COLUMNS)
 
 
@@ -148,6 +153,7 @@ COUNTER_RESET_FILTER_SQL = COUNTER_DELTA_SQL + " WHERE rx_rate >= 0 AND tx_rate
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surviving intervals with the previous surviving interval's rates."""
     lagged = rates.lag_features(_surviving(spark, tables_dir), series_order(spark, tables_dir))
     return rates.public(lagged, rates.FEATURE_COLUMNS)
 
@@ -164,6 +170,7 @@ FROM lagged
 
 
 def drop_lag_warmup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lagged intervals without each series' first: the feature rows."""
     lagged = rates.drop_lag_warmup(rates.lag_features(_surviving(spark, tables_dir), series_order(spark, tables_dir)))
     return rates.public(lagged, rates.FEATURE_COLUMNS)
 
@@ -205,6 +212,7 @@ NEW_ROWS_SINCE_SQL = (
 
 
 def time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surviving intervals numbered in datapath, port and clock order."""
     return rates.time_index(_surviving(spark, tables_dir), series_order(spark, tables_dir))
 
 
@@ -218,6 +226,7 @@ SELECT seq, row_number() OVER (ORDER BY datapath, port, ts, seq) - 1 AS time_ind
 
 
 def series_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean samples with their position in datapath, port and clock order."""
     return rates.series_sort(samples(spark, tables_dir), series_order(spark, tables_dir))
 
 
@@ -264,6 +273,7 @@ def log_features(feature_rows: DataFrame) -> DataFrame:
 
 
 def log1p_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows on the models' log scale."""
     return log_features(rate_features(spark, tables_dir))
 
 

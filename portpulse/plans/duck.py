@@ -43,6 +43,7 @@ CLEAN = """clean AS (
 
 
 def deltas(order: str = "ts, seq", source: str = "clean") -> str:
+    """WITH-list entry: counter deltas over ``source`` in ``order``."""
     return f"""deltas AS (
   SELECT *,
     TRY_CAST(CAST(rx_bytes AS HUGEINT) - lag(rx_bytes) OVER w AS BIGINT) AS rx_rate,
@@ -57,6 +58,7 @@ SURVIVING = """surviving AS (
 
 
 def lagged(order: str = "ts, seq") -> str:
+    """WITH-list entry: lags over the surviving intervals in ``order``."""
     return f"""lagged AS (
   SELECT *, lag(rx_rate) OVER w AS rx_rate_lag1, lag(tx_rate) OVER w AS tx_rate_lag1
   FROM surviving WINDOW w AS (PARTITION BY datapath, port ORDER BY {order})

@@ -60,6 +60,7 @@ SCALER_FIT_SQL = _LOG + "\n" + "\nUNION ALL\n".join(_stat(f) for f in LOG_FEATUR
 
 
 def scaled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log feature rows standardised with statistics of all rows."""
     rows = _log_rows(spark, tables_dir)
     return Standardizer(LOG_FEATURES, SCALED_FEATURES).fit(rows).transform(rows)
 
@@ -157,4 +158,5 @@ def snapshot_train(spark: SparkSession, tables_dir: str, model_dir: str | None =
 
 
 def load_snapshot(path: str) -> PipelineModel:
+    """The live pipeline saved by ``snapshot_train``."""
     return PipelineModel.load(f"{path}/model")

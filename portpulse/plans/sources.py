@@ -106,6 +106,7 @@ def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stats_reply_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per port record of every reply, management port skipped."""
     return replies.flatten_replies(_replies(spark, tables_dir))
 
 
@@ -138,6 +139,7 @@ REPLY_INGEST_SQL = f"WITH {_INGESTED}\nSELECT * FROM ingested"
 
 
 def clock_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reply's receipt time as clock text."""
     return replies.clock_stamps(_replies(spark, tables_dir))
 
 
@@ -145,6 +147,7 @@ CLOCK_STAMP_SQL = "SELECT reply_seq, strftime(ts, '%H:%M:%S') AS clock FROM port
 
 
 def reply_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate features of reply samples, ordered by their full time."""
     good, _ = replies.ingest_replies(_replies(spark, tables_dir))
     order = rates.SeriesOrder(("ts", "seq"), F.date_trunc("hour", F.col("ts")))
     return rates.rate_features(replies.complete_samples(good), order)
@@ -187,6 +190,7 @@ FROM features GROUP BY ALL
 
 
 def reply_body_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies that are empty, lack a time or carry incomplete records."""
     return replies.body_audit(_replies(spark, tables_dir))
 
 
@@ -209,6 +213,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Switches whose latest event is a connect."""
     return switches.live_switches(_events(spark, tables_dir))
 
 
@@ -220,6 +225,7 @@ SELECT datapath, ts AS connected_at FROM l WHERE state = 'MAIN'
 
 
 def switch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected sessions of every switch."""
     return switches.switch_sessions(_events(spark, tables_dir))
 
 
@@ -235,6 +241,7 @@ SWITCH_SESSIONS_SQL = f"WITH {_SESSIONS}\nSELECT * FROM sessions"
 
 
 def switch_flap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, closed sessions and current state per switch."""
     return switches.flap_counts(switches.switch_sessions(_events(spark, tables_dir)))
 
 
@@ -271,6 +278,7 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The winning model of every comparison run."""
     return runs.best_models(_runs(spark, tables_dir))
 
 
@@ -288,6 +296,7 @@ SELECT run_id, model, mae, r2 FROM ranked WHERE rn = 1
 
 
 def model_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many runs each model won."""
     return runs.win_counts(runs.best_models(_runs(spark, tables_dir)))
 
 

@@ -13,6 +13,7 @@ _FEATURES = f"WITH {duck.pipeline()}"
 
 
 def status_counts_by_switch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals per switch and congestion status."""
     return traffic.status_counts_by_switch(rate_features(spark, tables_dir))
 
 
@@ -22,6 +23,7 @@ SELECT datapath, {duck.STATUS} AS status, count(*) AS intervals FROM features GR
 
 
 def port_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals, byte totals and peak per switch port."""
     return traffic.port_traffic_totals(rate_features(spark, tables_dir))
 
 
@@ -33,6 +35,7 @@ FROM features GROUP BY datapath, port
 
 
 def switch_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports, intervals and byte totals per switch."""
     return traffic.switch_traffic_totals(rate_features(spark, tables_dir))
 
 
@@ -44,6 +47,7 @@ FROM features GROUP BY datapath
 
 
 def heavy_hitter_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports with more than 1% of all received bytes."""
     return traffic.heavy_hitter_ports(rate_features(spark, tables_dir))
 
 
@@ -56,14 +60,17 @@ WHERE t > 0 AND rx_total > 0.01 * t
 
 
 def rate_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 of received bytes per switch."""
     return traffic.rate_quantiles(rate_features(spark, tables_dir))
 
 
 def distinct_series_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct switch ports."""
     return traffic.distinct_series(samples(spark, tables_dir))
 
 
 def rate_anomaly_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals more than three standard deviations from their port's mean."""
     return traffic.rate_anomalies(rate_features(spark, tables_dir))
 
 
@@ -77,6 +84,7 @@ SELECT * FROM z WHERE abs(z) > 3
 
 
 def top_congested_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten ports with the most Congested intervals."""
     return traffic.top_congested_ports(rate_features(spark, tables_dir))
 
 
@@ -89,6 +97,7 @@ FROM c ORDER BY congested DESC, datapath, port LIMIT 10
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of status changes between consecutive intervals."""
     return traffic.status_transitions(rate_features(spark, tables_dir), series_order(spark, tables_dir))
 
 
@@ -101,6 +110,7 @@ SELECT from_status, to_status, count(*) AS transitions FROM p WHERE from_status
 
 
 def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximal runs of Congested intervals per port."""
     return traffic.congestion_episodes(rate_features(spark, tables_dir), series_order(spark, tables_dir))
 
 
@@ -156,6 +166,7 @@ def _deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counter_reset_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals where a counter went backwards."""
     return audits.counter_reset_events(_deltas(spark, tables_dir))
 
 
@@ -167,6 +178,7 @@ FROM deltas WHERE rx_rate < 0 OR tx_rate < 0
 
 
 def switch_reboots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls where every port of a switch reset at once."""
     return audits.switch_reboots(_deltas(spark, tables_dir))
 
 
@@ -179,6 +191,7 @@ HAVING count(DISTINCT port) >= 2 AND bool_and(rx_rate < 0 AND tx_rate < 0)
 
 
 def poll_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples after a gap of more than two polling periods."""
     return audits.poll_gaps(samples(spark, tables_dir), order=series_order(spark, tables_dir))
 
 
@@ -192,6 +205,7 @@ SELECT * FROM g WHERE gap_seconds > 10
 
 
 def late_sample_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples logged after a later clock of the same port."""
     return audits.late_samples(samples(spark, tables_dir))
 
 
@@ -205,6 +219,7 @@ SELECT * FROM g WHERE behind_seconds BETWEEN 1 AND 43199
 
 
 def duplicate_sample_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows logged more than once with identical text."""
     return audits.duplicate_rows(counter_log(spark, tables_dir))
 
 
@@ -215,6 +230,7 @@ FROM counter_log GROUP BY "timestamp", datapath, port, rx_bytes, tx_bytes HAVING
 
 
 def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples, arrival and clock range and feature rows per series."""
     return audits.series_coverage(samples(spark, tables_dir), rate_features(spark, tables_dir))
 
 

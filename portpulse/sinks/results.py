@@ -56,6 +56,7 @@ def write_results(results: DataFrame, path: str) -> None:
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """A results CSV read back."""
     return spark.read.schema(RESULT_SCHEMA).option("header", True).csv(path)
 
 

@@ -142,6 +142,7 @@ def status_counts(features: DataFrame, out: str, checkpoint: str, trigger: str |
 
 
 def read_status_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Running status counts: the per-batch counts added up."""
     return (
         spark.read.parquet(out)
         .groupBy("datapath", "status")
@@ -192,6 +193,7 @@ def live_switches(events: DataFrame, out: str, checkpoint: str, trigger: str | N
 
 
 def read_live_switches(spark: SparkSession, out: str) -> DataFrame:
+    """The newest snapshot of connected switches."""
     snapshots = spark.read.parquet(out)
     newest = snapshots.agg(F.max("batch")).first()[0]
     return snapshots.where(F.col("batch") == newest).drop("batch")

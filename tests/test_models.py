@@ -136,3 +136,22 @@ def test_snapshot_saves_and_loads(spark, sf001, scratch):
     model, cursor = load_snapshot(spark, scratch)
     assert cursor == summary["cursor"] and summary["train_rows"] > 0
     assert summary["r2"] <= 1
+
+
+def test_linear_regression_and_batch_predict_match_numpy(spark, sf001):
+    rows = counters.log1p_transform(spark, sf001).orderBy("seq").toPandas()
+    x = rows[["f_rx_lag", "f_tx_lag", "f_tx", "port", "datapath"]].to_numpy()
+    y = rows["label"].to_numpy()
+    xc = x - x.mean(0)
+    scale = xc.std(0)
+    live = scale > 0
+    beta = np.zeros(x.shape[1])
+    sol, *_ = np.linalg.lstsq(xc[:, live] / scale[live], y - y.mean(), rcond=None)
+    beta[live] = sol / scale[live]
+    intercept = y.mean() - x.mean(0) @ beta
+    terms = dict((r["term"], r["coefficient"]) for r in models.linear_regression(spark, sf001).collect())
+    assert terms["intercept"] == pytest.approx(intercept, rel=1e-6, abs=1e-6)
+    for name, b in zip(["f_rx_lag", "f_tx_lag", "f_tx", "port", "datapath"], beta):
+        assert terms[name] == pytest.approx(b, rel=1e-6, abs=1e-12)
+    pred = models.batch_predict(spark, sf001).orderBy("seq").toPandas()
+    assert pred["prediction"].to_numpy() == pytest.approx(intercept + x @ beta, rel=1e-9, abs=1e-6)
