@@ -185,3 +185,17 @@ def line_errors(features: DataFrame, a: float, b: float) -> DataFrame:
         .otherwise(1 - F.col("sse") / (F.col("vy") * F.col("rows")))
     )
     return stats.select("rows", "mae", r2.alias("r2"))
+
+
+def model_drift(scored: DataFrame) -> DataFrame:
+    """Error of the frozen live model per switch and clock hour: scored rows,
+    mean absolute error in bytes, and the share of rows whose predicted
+    status (from the prediction) differs from the actual status. A rising
+    error shows the snapshot model needs retraining."""
+    hour = F.date_trunc("hour", "ts").alias("hour")
+    wrong = congestion_status("predicted") != F.col("status")
+    return scored.groupBy("datapath", hour).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"),
+        F.avg(wrong.cast("double")).alias("status_miss"),
+    )

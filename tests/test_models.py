@@ -155,3 +155,20 @@ def test_linear_regression_and_batch_predict_match_numpy(spark, sf001):
         assert terms[name] == pytest.approx(b, rel=1e-6, abs=1e-12)
     pred = models.batch_predict(spark, sf001).orderBy("seq").toPandas()
     assert pred["prediction"].to_numpy() == pytest.approx(intercept + x @ beta, rel=1e-9, abs=1e-6)
+
+
+def test_model_drift_brute_force(spark):
+    import datetime as dt
+
+    from portpulse.operators.traffic import model_drift
+
+    # Made-up scored rows: two switches, one hour each, one status miss.
+    rows = [
+        (1, dt.datetime(1970, 1, 1, 10, 0, 5), 7, 1, 100.0, 120, "Normal"),
+        (2, dt.datetime(1970, 1, 1, 10, 30, 0), 7, 1, 600000.0, 400000, "Normal"),
+        (3, dt.datetime(1970, 1, 1, 11, 0, 0), 8, 2, 10.0, 10, "Normal"),
+    ]
+    scored = spark.createDataFrame(rows, "seq long, ts timestamp_ntz, datapath long, port long, predicted double, actual long, status string")
+    got = {(r["datapath"], r["hour"].hour): r for r in model_drift(scored).collect()}
+    assert got[(7, 10)]["rows"] == 2 and got[(7, 10)]["mae"] == pytest.approx((20 + 200000) / 2)
+    assert got[(7, 10)]["status_miss"] == 0.5 and got[(8, 11)]["status_miss"] == 0.0
