@@ -89,7 +89,12 @@ class Standardizer(Estimator, _ScalerParams, DefaultParamsReadable, DefaultParam
             *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
             *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)],
         ).first()
-        means = [float(row[f"m{i}"] or 0.0) for i in range(len(cols))]
+        rough = [float(row[f"m{i}"] or 0.0) for i in range(len(cols))]
+        # Large values with small spread (switch ids near 3e12) lose digits in
+        # a plain sum; a second pass averages the deviations from the first
+        # mean, which are small, and corrects it.
+        fix = dataset.agg(*[F.avg(F.col(c) - F.lit(m)).alias(f"d{i}") for i, (c, m) in enumerate(zip(cols, rough))]).first()
+        means = [m + float(fix[f"d{i}"] or 0.0) for i, m in enumerate(rough)]
         scales = [float(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(len(cols))]
         model = StandardizerModel(means=means, scales=scales)
         model._set(inputCols=cols, outputCols=self.getOutputCols())

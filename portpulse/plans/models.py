@@ -49,9 +49,16 @@ logs AS (SELECT seq, ln(1 + CAST(rx_rate_lag1 AS DOUBLE)) AS f_rx_lag, ln(1 + CA
                 CAST(datapath AS DOUBLE) AS datapath, ln(1 + CAST(rx_rate AS DOUBLE)) AS label FROM features)"""
 
 
+def _mean_sql(name: str) -> str:
+    # Port and switch id are whole numbers: their mean is taken exactly.
+    if name in ("port", "datapath"):
+        return f"CAST(avg(CAST({name} AS DECIMAL(38, 0))) AS DOUBLE)"
+    return f"avg({name})"
+
+
 def _stat(name: str) -> str:
     return (
-        f"SELECT '{name}' AS feature, avg({name}) AS mean, "
+        f"SELECT '{name}' AS feature, {_mean_sql(name)} AS mean, "
         f"CASE WHEN stddev_pop({name}) = 0 THEN 1.0 ELSE stddev_pop({name}) END AS scale FROM logs"
     )
 
@@ -74,7 +81,7 @@ SCALER_APPLY_SQL = (
     _LOG
     + ",\nst AS ("
     + ", ".join(
-        f"avg({f}) AS m_{i}, CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS s_{i}"
+        f"{_mean_sql(f)} AS m_{i}, CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS s_{i}"
         for i, f in enumerate(LOG_FEATURES)
     ).join(["SELECT ", " FROM logs)"])
     + "\nSELECT seq, "
