@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portpulse.llm.buffers import byte_view, extended, slices
+from portpulse.llm.storage import stored
 
 ORDER = 3
 #: Distinct byte symbols: the most frequent ones, the last shared by all others.
@@ -82,11 +83,11 @@ def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     At most ``sample_docs`` texts per language are read, whole; the counts are
     summed on the cluster.
     """
+    known = labelled.where("lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs).select("lang", "text")
-    )
+    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
+    # At most sample_docs ids per language, so they can be broadcast.
+    sample = stored(known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("lang", "text"), "language-sample")
 
     def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

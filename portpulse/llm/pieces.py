@@ -96,17 +96,15 @@ class PieceModel:
         Among equal scores the piece found first, the longest, stays."""
         if self._automaton is None:
             self._prepare()
-        out, cache = array("i"), self._cache
-        for part in self._parts(" " + text):
-            ids = cache.get(part)
-            if ids is None:
-                ids = self._segment(part)
-                if len(part) <= 64:
-                    if len(cache) >= CACHED_WORDS:
-                        cache.clear()
-                    cache[part] = ids
-            out.extend(ids)
-        return out
+        parts, cache = self._parts(" " + text), self._cache
+        try:
+            return array("i", b"".join(map(cache.__getitem__, parts)))
+        except KeyError:
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        own = {part: cache.get(part) or self._segment(part).tobytes() for part in set(parts)}
+        cache.update((part, ids) for part, ids in own.items() if len(part) <= 64)
+        return array("i", b"".join(map(own.__getitem__, parts)))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` turned into these ids."""

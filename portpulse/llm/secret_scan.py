@@ -4,8 +4,8 @@ characters for what the patterns miss.
 Every long token is a candidate. The network reads it with the text around it
 and is trained on labelled findings; half of them are shown without their
 surroundings, so that a key counts as one wherever it stands. Its scores are
-calibrated on findings held out from training, and the threshold is the highest
-that still finds ``RECALL`` of those.
+calibrated on findings held out from training. The threshold finds ``RECALL`` of
+those with as few false ones as possible, halfway down to the next false one.
 """
 
 from __future__ import annotations
@@ -121,7 +121,9 @@ class SecretModel:
             curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
             w -= np.linalg.solve(curve, x.T @ (p - labels) + 1e-2 * (w - [1.0, 0.0]))
         self.scale = (float(w[0]), float(w[1]))
-        self.threshold = max(0.5, float(np.quantile(self.scores(windows[labels == 1]), 1 - RECALL, method="lower")))
+        scores = self.scores(windows)
+        top = np.quantile(scores[labels == 1], 1 - RECALL, method="lower")
+        self.threshold = float(top + max(scores[(labels == 0) & (scores < top)], default=0)) / 2
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
