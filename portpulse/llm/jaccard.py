@@ -168,33 +168,30 @@ def repeated_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield held
 
 
-def _sets(width: int):
+def _overlaps(width: int, percent: int):
+    """Pairs of whole texts whose shingle sets reach the similarity."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            for batch in slices(batches):
-                sets = shingle_sets(batch.column("text"), width)
-                flat = pa.array(np.concatenate(sets).view(np.int64))
-                at = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(at, flat)], ["doc_id", "grams"])
+            for batch in slices(batches, "text_a"):
+                for part in slices(iter([batch]), "text_b"):
+                    one, two = (shingle_sets(part.column(c), width) for c in ("text_a", "text_b"))
+                    both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, two, strict=True)]
+                    near = [100 * o >= percent * (len(x) + len(y) - o) for x, y, o in zip(one, two, both, strict=True)]
+                    yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b, shared)`` that reach the similarity.
-
-    ``shared`` counts common head shingles. What lies past the shorter-reaching
-    head adds at most ``ceil(t n) - 1`` more, which bounds the whole overlap.
-    """
-    left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a"), F.size("grams").alias("n"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b"), F.size("grams").alias("m"))
-    overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .withColumn("overlap", overlap)
-        .where(100 * F.col("overlap") >= percent * (F.col("n") + F.col("m") - F.col("overlap")))
-        .select("a", "b")
-    )
+def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that reach the similarity, by their whole rows. Texts
+    travel, not shingles: they are shorter and compress."""
+    pairs = stored(pairs, "possible-pairs")
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = stored(docs.join(ends, "doc_id", "left_semi"), "possible-texts")
+    left, right = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+    near = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_overlaps(width, percent), "a long, b long")
+    return stored(near, "links")
 
 
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
@@ -238,15 +235,10 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     heads = stored(heads.join(sizes, "doc_id"), "heads")
     leaders = heads.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("lead"), F.max("doc_id").alias("last")).where("lead.doc_id < last")
     shared = stored(heads.join(leaders, "gram").select("gram", "doc_id", "n", "lead"), "shared-shingles")
-    sets = stored(
-        docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, grams array<long>"),
-        "shingle-sets",
-    )
-
     to_leader = shared.where("doc_id <> lead.doc_id").select(
         F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("lead.n").alias("n"), F.col("n").alias("m")
     )
-    links = stored(_linked(_possible(to_leader, percent), sets, percent), "links")
+    links = _linked(_possible(to_leader, percent), docs, width, percent)
     joined = components(links)
 
     members = stored(
@@ -261,7 +253,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         .join(members.select("gram", F.col("part").alias("other"), F.col("doc_id").alias("b"), F.col("n").alias("m")), ["gram", "other"])
         .select("a", "b", "n", "m")
     )
-    more = _linked(_possible(across, percent), sets, percent)
+    more = _linked(_possible(across, percent), docs, width, percent)
     groups = components(links.union(more))
 
     firsts = firsts.join(groups, F.col("first_id") == F.col("node"), "left").select(*marks, F.coalesce("component", "first_id").alias("component"))
