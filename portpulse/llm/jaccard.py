@@ -32,7 +32,9 @@ from portpulse.llm.storage import stored
 WIDTH = 5
 PERCENT = 75
 #: Cells of the shingle frequency table, and the parts it is summed in.
-CELL_BITS, CELL_PARTS = 20, 16
+CELL_BITS, CELL_PARTS = 22, 16
+#: Up to so many documents are picked from the table by a broadcast of their ids.
+BROADCAST_IDS = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -99,9 +101,9 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
-    """How many documents' shingles fall in each of 2^20 hash cells.
+    """How many documents' shingles fall in each of 2^22 hash cells.
 
-    The table has one size for any input: 4 MB, summed on the cluster. It only
+    The table has one size for any input, 32 MB, and is summed on the cluster. It only
     sets the order in which shingles are tried, never what counts as a link.
     """
 
@@ -111,13 +113,14 @@ def shingle_frequencies(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
             for batch in slices(batches):
                 found = np.concatenate(shingle_sets(batch.column("text"), width))
                 total += np.bincount(_cell(found), minlength=len(total))
-        yield rows(dict(enumerate(total.reshape(CELL_PARTS, -1))))
+        small = np.minimum(total, 65535).astype(np.uint16)
+        yield rows(dict(enumerate(small.reshape(CELL_PARTS, -1))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
-                parts[part] = parts.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                parts[part] = parts.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.int64)
         yield rows(parts)
 
     def rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -188,7 +191,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     travel, not shingles: they are shorter and compress."""
     pairs = stored(pairs, "possible-pairs")
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(ends, "doc_id", "left_semi"), "possible-texts")
+    small = ends.count() <= BROADCAST_IDS
+    texts = stored(docs.join(F.broadcast(ends) if small else ends, "doc_id", "left_semi"), "possible-texts")
     left, right = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
     near = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_overlaps(width, percent), "a long, b long")
     return stored(near, "links")
@@ -224,8 +228,8 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     firsts = stored(classes, "classes")
 
     counts = shingle_frequencies(docs, width)
-    usual = 4 * max(counts.mean(), 1.0)
-    levels = np.log2(np.maximum(counts / usual, 1)).astype(np.int8)
+    usual = max(counts.mean() + 4 * np.sqrt(counts.mean()), 8.0)
+    levels = np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.int8)
     heads = (
         docs.mapInArrow(_heads(width, percent, levels), "gram long, doc_id long")
         .repartition("gram").sortWithinPartitions("gram")
