@@ -50,33 +50,17 @@ class SeriesOrder:
     bucket: Column
 
     @staticmethod
-    def clock(unit: str = "hour") -> SeriesOrder:
-        """Clock then ``seq``; buckets are clock hours (or ``unit``). With
-        5-second polls a port adds 720 rows to an hour bucket per day."""
+    def clock(unit: str = "minute") -> SeriesOrder:
+        """Clock then ``seq``; buckets are clock minutes (or ``unit``). With
+        5-second polls a port adds 12 rows to a bucket per day."""
         return SeriesOrder(("ts", "seq"), clock_bucket("ts", unit))
 
     @staticmethod
-    def arrival(bits: int = 20) -> SeriesOrder:
+    def arrival(bits: int = 26) -> SeriesOrder:
         """``seq`` alone; buckets are blocks of 2**bits sequence numbers."""
         return SeriesOrder(("seq",), seq_bucket("seq", bits))
 
 
-def clock_unit_for(rows: int) -> str:
-    """Clock bucket for a table of ``rows`` rows.
-
-    The log's clock has no date, so every day folds onto the same 24 hours and
-    a series can never have more clock buckets than the unit allows (24
-    hours, 1440 minutes, 86400 seconds). Bigger tables get finer buckets, so
-    even a port holding a large share of all rows is split into many tasks,
-    while each bucket still holds many rows and the one-row-per-bucket
-    summaries stay small next to the data."""
-    if rows <= 50_000_000:
-        return "hour"
-    if rows <= 5_000_000_000:
-        return "minute"
-    return "second"
-
-
 def _order(order: str | SeriesOrder) -> SeriesOrder:
     if isinstance(order, SeriesOrder):
         return order

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from portpulse.constants import CONGESTED_FROM, SERIES
 from portpulse.functions.traffic import congestion_status, to_log
+from portpulse.models.evaluate import r2_expr
 from portpulse.operators.rates import SeriesOrder, _order
 from portpulse.operators.series import fill_forward_in_series, previous_in_series
 
@@ -61,7 +62,7 @@ def heavy_hitter_ports(features: DataFrame, share: float = 0.01) -> DataFrame:
     per_port = features.groupBy(*SERIES).agg(F.sum("rx_rate").alias("rx_total"))
     # The grand total is one number: computed by its own aggregate, then used
     # as a literal, so no task ever sees every port at once.
-    total = per_port.agg(F.sum("rx_total")).first()[0] or 0
+    total = int(per_port.agg(F.sum(F.col("rx_total").cast("decimal(38,0)"))).first()[0] or 0)
     if total <= 0:
         return per_port.where(F.lit(False)).select(*SERIES, "rx_total", F.lit(0.0).alias("share"))
     return per_port.where(F.col("rx_total") > F.lit(share * total)).select(
@@ -178,12 +179,9 @@ def line_errors(features: DataFrame, a: float, b: float) -> DataFrame:
         F.avg(F.abs(F.expm1("y") - F.expm1(pred))).alias("mae"),
         F.sum((F.col("y") - pred) ** 2).alias("sse"),
         F.var_pop("y").alias("vy"),
+        F.avg("y").alias("my"),
     )
-    r2 = (
-        F.when(F.col("rows") < 2, F.lit(None).cast("double"))
-        .when(F.col("vy") == 0, F.when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-        .otherwise(1 - F.col("sse") / (F.col("vy") * F.col("rows")))
-    )
+    r2 = r2_expr(F.col("rows"), F.col("sse"), F.col("vy"), F.col("my"))
     return stats.select("rows", "mae", r2.alias("r2"))
 
 

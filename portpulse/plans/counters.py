@@ -29,18 +29,9 @@ def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_samples(counter_log(spark, tables_dir))
 
 
-_CLOCK_UNITS: dict[str, str] = {}
-
-
 def series_order(spark: SparkSession, tables_dir: str, order: str = "clock") -> rates.SeriesOrder | str:
-    """The series order for this table: clock buckets sized by its row count
-    (a metadata-only count for Parquet). The unit only changes how the work is
-    split, never the result, so it is worked out once per folder."""
-    if order != "clock":
-        return order
-    if tables_dir not in _CLOCK_UNITS:
-        _CLOCK_UNITS[tables_dir] = rates.clock_unit_for(counter_log(spark, tables_dir).count())
-    return rates.SeriesOrder.clock(_CLOCK_UNITS[tables_dir])
+    """The order of a series' samples; the same buckets for a table of any size."""
+    return rates.SeriesOrder.clock() if order == "clock" else order
 
 
 def features(spark: SparkSession, tables_dir: str, order: str = "clock") -> DataFrame:

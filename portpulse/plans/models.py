@@ -14,7 +14,7 @@ from portpulse.models.linear import LeastSquares
 from portpulse.models.preprocess import Standardizer, split_flag
 from portpulse.models.snapshot import train_snapshot
 from portpulse.plans import duck
-from portpulse.plans.counters import counter_log, log1p_transform, rate_features
+from portpulse.plans.counters import counter_log, log1p_transform, rate_features, samples
 from portpulse.session import new_run_dir
 from portpulse.sinks import results as results_sink
 
@@ -144,16 +144,17 @@ def per_switch_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows and byte MAE of each model on each switch."""
     _, pred = compare.compare_models(spark, _log_rows(spark, tables_dir), keep_predictions=True)
     try:
-        # One row per model and switch: small, so it is kept and the cached
-        # predictions are released.
-        per_switch = pred.groupBy("model", F.col("datapath").cast("bigint").alias("datapath")).agg(
+        # The feature is a DOUBLE, which cannot hold every id: take the id by row.
+        ids = samples(spark, tables_dir).select("seq", "datapath")
+        per_switch = pred.drop("datapath").join(ids, "seq").groupBy("model", "datapath").agg(
             F.count(F.lit(1)).alias("test_rows"),
             F.avg(F.abs(F.expm1("label") - F.expm1("prediction"))).alias("mae"),
         )
-        rows = per_switch.collect()
+        out = new_run_dir(spark, "switch-errors")
+        per_switch.write.parquet(out)
     finally:
         pred.unpersist()
-    return spark.createDataFrame(rows, per_switch.schema)
+    return spark.read.schema(per_switch.schema).parquet(out)
 
 
 def snapshot_train(spark: SparkSession, tables_dir: str, model_dir: str | None = None, cursor: int | None = None) -> DataFrame:

@@ -122,11 +122,17 @@ kept AS (
 STATS_REPLY_FLATTEN_SQL = f"WITH {_FLAT}\nSELECT * FROM kept"
 
 
-def reply_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical counter samples from replies (replies without time or
-    switch quarantined)."""
-    good, _ = replies.ingest_replies(_replies(spark, tables_dir))
-    return good
+def reply_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the replies' counter samples to the canonical ``port_stats`` table
+    under ``out_dir``, replies without time or switch to its quarantine, and
+    return the table. Run again with the same folder it adds only files it has
+    not seen."""
+    from portpulse.streaming.jobs import ingest_replies
+    from portpulse.streaming.sources import table_stream
+
+    out = out_dir or new_run_dir(spark, "reply-ingest")
+    ingest_replies(table_stream(spark, tables_dir, "port_replies"), out, f"{out}/_checkpoint", "available-now").awaitTermination()
+    return spark.read.parquet(f"{out}/port_stats").drop("batch")
 
 
 _INGESTED = f"""{_FLAT},

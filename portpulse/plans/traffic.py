@@ -150,8 +150,8 @@ def r2_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 R2_LOG_SQL = f"""{_LINE},
-e AS (SELECT count(*) AS n, sum(power(y - a - b * x, 2)) AS sse, var_pop(y) AS vy FROM xy, line)
-SELECT n AS rows, CASE WHEN n < 2 THEN NULL WHEN vy = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+e AS (SELECT count(*) AS n, sum(power(y - a - b * x, 2)) AS sse, var_pop(y) AS vy, avg(y) AS my FROM xy, line)
+SELECT n AS rows, CASE WHEN n < 2 THEN NULL WHEN vy <= 1e-24 * my * my THEN CASE WHEN sse <= 1e-24 * n * my * my THEN 1.0 ELSE 0.0 END
                        ELSE 1 - sse / (vy * n) END AS r2
 FROM e
 """

@@ -178,9 +178,8 @@ def live_switches(events: DataFrame, out: str, checkpoint: str, trigger: str | N
     latest = valid_events(events).groupBy("datapath").agg(F.max_by(F.struct("state", "ts"), "seq").alias("__last"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        live = batch.where(F.col("__last.state") == "MAIN").select(
-            "datapath", F.col("__last.ts").alias("connected_at")
-        )
+        # Disconnected switches are written too, so no snapshot is ever empty.
+        live = batch.select("datapath", F.col("__last.ts").alias("connected_at"), (F.col("__last.state") == "MAIN").alias("live"))
         live.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     return (
@@ -196,7 +195,7 @@ def read_live_switches(spark: SparkSession, out: str) -> DataFrame:
     """The newest snapshot of connected switches."""
     snapshots = spark.read.parquet(out)
     newest = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.where(F.col("batch") == newest).drop("batch")
+    return snapshots.where((F.col("batch") == newest) & F.col("live")).drop("batch", "live")
 
 
 def late_replay(raw: DataFrame, history: str, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:

@@ -172,3 +172,22 @@ def test_model_drift_brute_force(spark):
     got = {(r["datapath"], r["hour"].hour): r for r in model_drift(scored).collect()}
     assert got[(7, 10)]["rows"] == 2 and got[(7, 10)]["mae"] == pytest.approx((20 + 200000) / 2)
     assert got[(7, 10)]["status_miss"] == 0.5 and got[(8, 11)]["status_miss"] == 0.0
+
+
+def test_svr_landmarks_are_distinct_inputs_of_a_mostly_idle_table(spark):
+    from portpulse.models.svr import KernelSVR
+
+    # Made-up inputs: nine rows in ten are one idle port's repeated row.
+    data = spark.range(8000).selectExpr("if(id % 10 = 0, id, 0) * 1.0D as x").repartition(3)
+    svr = KernelSVR(inputCols=["x"], labelCol="x", landmarks=512)
+    found = svr._landmarks(data, ["x"])
+    assert len({tuple(row) for row in found}) == 512
+    assert (found == svr._landmarks(data.repartition(5), ["x"])).all()
+
+
+def test_constant_label_is_fitted_perfectly_despite_rounding(spark):
+    from portpulse.operators.traffic import line_errors
+
+    rows = spark.createDataFrame([(10, k) for k in range(7)], "rx_rate long, tx_rate long")
+    assert line_errors(rows, float(np.log1p(10)), 0.0).first()["r2"] == 1.0
+    assert line_errors(rows, 1.0, 0.0).first()["r2"] == 0.0
