@@ -128,6 +128,35 @@ def rate_features(samples: DataFrame, order: str | SeriesOrder = "clock") -> Dat
     return public(drop_lag_warmup(lag_features(deltas, o)), FEATURE_COLUMNS)
 
 
+def _continued(tails: DataFrame | None, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Samples and surviving intervals in arrival order, each with the last one
+    of its series from before (``tails``)."""
+    if tails is None:
+        deltas = counter_deltas(samples, "arrival")
+        return samples.select(*SAMPLE_COLUMNS), drop_counter_resets(drop_first_sample(deltas)).select(*DELTA_COLUMNS)
+    known = samples.select(*SAMPLE_COLUMNS).unionByName(tails.select(*SAMPLE_COLUMNS))
+    deltas = drop_counter_resets(drop_first_sample(counter_deltas(known, "arrival")))
+    return known, deltas.select(*DELTA_COLUMNS).unionByName(drop_first_sample(tails).select(*DELTA_COLUMNS))
+
+
+def features_after(tails: DataFrame | None, samples: DataFrame) -> DataFrame:
+    """Rate features, in arrival order, of samples that all arrived after those
+    that ``tails`` sums up. Equal to the rows that the whole history gives."""
+    _, surviving = _continued(tails, samples)
+    return public(drop_lag_warmup(lag_features(surviving, "arrival")), FEATURE_COLUMNS)
+
+
+def series_tails(tails: DataFrame | None, samples: DataFrame) -> DataFrame:
+    """What later samples need of each series: its last sample, with the rates
+    of its last surviving interval (NULL if it has none yet)."""
+    known, surviving = _continued(tails, samples)
+    last = known.groupBy(*SERIES).agg(
+        *[F.max_by(c, "seq").alias(c) for c in ("ts", "rx_bytes", "tx_bytes")], F.max("seq").alias("seq")
+    )
+    kept = surviving.groupBy(*SERIES).agg(*[F.max_by(c, "seq").alias(c) for c in ("rx_rate", "tx_rate")])
+    return last.join(kept, list(SERIES), "left").select(*DELTA_COLUMNS)
+
+
 def rows_since(features: DataFrame, cursor: int) -> DataFrame:
     """Feature rows at or past a raw-row cursor. Apply it to features computed
     over all history, so new rows keep their older predecessors."""

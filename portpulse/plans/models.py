@@ -14,7 +14,14 @@ from portpulse.models.linear import LeastSquares
 from portpulse.models.preprocess import Standardizer, split_flag
 from portpulse.models.snapshot import train_snapshot
 from portpulse.plans import duck
-from portpulse.plans.counters import counter_log, log1p_transform, rate_features, samples
+from portpulse.plans.counters import (
+    counter_log,
+    log1p_transform,
+    log_features,
+    rate_features,
+    rate_features_by_arrival,
+    samples,
+)
 from portpulse.session import new_run_dir
 from portpulse.sinks import results as results_sink
 
@@ -132,7 +139,18 @@ def svr_rbf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, tables_dir: str, results_path: str | None = None) -> DataFrame:
     """Fit the four regressors on one split, write ``Model,MAE,R2,TrainTime``
     as CSV, and return the results read back."""
-    results, _ = compare.compare_models(spark, _log_rows(spark, tables_dir))
+    return _compared(spark, _log_rows(spark, tables_dir), results_path)
+
+
+def model_comparison_by_arrival(spark: SparkSession, tables_dir: str, results_path: str | None = None) -> DataFrame:
+    """The model comparison on features in arrival order: the log's clock has no
+    date, so in clock order the samples after midnight come first and the
+    interval across midnight is wrong."""
+    return _compared(spark, log_features(rate_features_by_arrival(spark, tables_dir)), results_path)
+
+
+def _compared(spark: SparkSession, log_rows: DataFrame, results_path: str | None) -> DataFrame:
+    results, _ = compare.compare_models(spark, log_rows)
     path = results_path or new_run_dir(spark, "model-comparison")
     results_sink.write_results(results, path)
     # The best model by MAE (first listed wins a tie), reported beside it.

@@ -10,6 +10,7 @@ from portpulse.plans import duck
 from portpulse.plans.counters import counter_log, default_cursor
 from portpulse.session import new_run_dir
 from portpulse.sinks.csv_log import append_counter_csv, read_counter_csv_typed
+from portpulse.sinks.features import FeatureTable
 
 
 def counter_log_append(spark: SparkSession, tables_dir: str, log_dir: str | None = None, cutoff: int | None = None) -> DataFrame:
@@ -31,22 +32,15 @@ SELECT strftime(ts, '%H:%M:%S') AS "timestamp", datapath, port, rx_bytes, tx_byt
 """
 
 
-def refresh_features(spark: SparkSession, raw: DataFrame, table_dir: str, cursor: int) -> DataFrame:
-    """Write the feature rows at or past ``cursor`` (computed over all rows) to
-    ``table_dir/from=<cursor>``; a rerun with the same cursor replaces that
-    folder instead of adding rows."""
-    feats = rates.rows_since(rates.rate_features(cleaning.clean_samples(raw)), cursor)
-    feats.write.mode("overwrite").parquet(f"{table_dir}/from={cursor:020d}")
-    return spark.read.parquet(table_dir).drop("from")
-
-
 def feature_table_refresh(spark: SparkSession, tables_dir: str, table_dir: str | None = None, cursor: int | None = None) -> DataFrame:
-    """Append the features of rows past the cursor to a features table."""
+    """Bring a features table up to date from ``cursor`` on, with all earlier
+    rows as history, and return its rows from there."""
     raw = counter_log(spark, tables_dir)
-    out = table_dir or new_run_dir(spark, "features")
+    table = FeatureTable(spark, table_dir or new_run_dir(spark, "features"))
     if cursor is None:
         cursor = default_cursor(raw)
-    return refresh_features(spark, raw, out, cursor)
+    table.replace_from(cursor, rates.rate_features(cleaning.clean_samples(raw)))
+    return rates.rows_since(table.read(), cursor)
 
 
 FEATURE_TABLE_REFRESH_SQL = (

@@ -87,6 +87,36 @@ WHERE reason IS NULL AND port <> {MGMT_PORT}
 """
 
 
+def features_of_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Rate features of raw log lines, with the file and line of each. Writes the
+    numbered samples to ``out/port_stats`` and malformed lines with file, line
+    number and reason to ``out/quarantine``."""
+    numbered = csv_log.number_lines(lines).withColumn("line_id", F.col("seq")).persist()
+    good, bad = csv_log.parse_lines(numbered)
+    good.withColumnRenamed("line_id", "seq").write.mode("overwrite").parquet(f"{out}/port_stats")
+    bad.withColumnRenamed("line_id", "seq").write.mode("overwrite").parquet(f"{out}/quarantine")
+    numbered.unpersist()
+    stats = spark.read.parquet(f"{out}/port_stats")
+    features = rates.rate_features(stats)
+    return stats.select("seq", "file", "line_no").join(features, "seq").select("file", "line_no", *features.columns)
+
+
+def log_file_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rate features straight from the collector's archived log files."""
+    return features_of_lines(spark, _lines(spark, tables_dir), out_dir or new_run_dir(spark, "log-features"))
+
+
+LOG_FILE_FEATURES_SQL = f"""WITH {_PARSED},
+n AS (SELECT *, row_number() OVER (ORDER BY file, line_no, line_id) - 1 AS seq FROM r),
+clean AS (SELECT * FROM n WHERE reason IS NULL AND port <> {MGMT_PORT}),
+{duck.deltas()},
+{duck.SURVIVING},
+{duck.lagged()},
+{duck.FEATURES}
+SELECT n.file, n.line_no, features.* FROM features JOIN n USING (seq)
+"""
+
+
 def log_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined raw log lines per file and reason."""
     _, bad = csv_log.parse_lines(_lines(spark, tables_dir))

@@ -1,6 +1,6 @@
 """The five-column CSV counter log: reading files and parsing raw lines.
 
-Two entry points:
+Three entry points:
 
 * ``read_counter_csv`` reads CSV files written by a collector (or by
   ``portpulse.sinks.csv_log``) with a declared five-string schema.
@@ -8,6 +8,8 @@ Two entry points:
   (file, line number, text), as kept by sites that archive logs line by line.
   They split fields with column expressions, so parsing stays on the JVM and
   scales with the number of lines.
+* ``read_log_lines`` turns log files into that table of lines, so real files
+  take the same way as archived ones.
 """
 
 from __future__ import annotations
@@ -38,6 +40,23 @@ def read_counter_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the log files under ``path`` as ``line_id, file, line_no,
+    line``. Large files are read in several splits: lines are counted within
+    each split, and the splits' sizes tell where each starts."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("__split"),
+        F.monotonically_increasing_id().alias("__place"),
+        F.col("value").alias("line"),
+    )
+    placed = global_position(lines, ["file"], "__split", ["__place"], "line_id")
+    first = placed.groupBy("file").agg(F.min("line_id").alias("__first"))
+    return placed.join(first, "file").select(
+        "line_id", "file", (F.col("line_id") - F.col("__first") + 1).alias("line_no"), "line"
+    )
+
+
 def _without_final_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
 
@@ -81,6 +100,23 @@ def _trimmed(field: Column) -> Column:
     return F.regexp_replace(field, _WS_EDGES, "")
 
 
+def _text() -> Column:
+    return F.regexp_replace(_without_final_cr(F.col("line")), "^\ufeff", "")
+
+
+def _holds_row(text: Column) -> Column:
+    return (text != "") & (text != LOG_HEADER)
+
+
+def number_lines(lines: DataFrame, bits: int = 16) -> DataFrame:
+    """The lines that are neither empty nor a header, with ``seq``: their place
+    from 0, files in name order and lines in line order. Malformed lines count
+    too, so a line keeps its number when the parsing rules change, and files
+    that sort last change no earlier number."""
+    rows = lines.where(_holds_row(_text())).withColumn("__bucket", F.shiftright("line_no", bits))
+    return global_position(rows, ["file"], "__bucket", ["line_no", "line_id"], "seq").drop("__bucket")
+
+
 def parse_lines(lines: DataFrame, mgmt_port: int = MGMT_PORT) -> tuple[DataFrame, DataFrame]:
     """Typed counter rows from raw log lines, and the quarantined lines.
 
@@ -92,10 +128,7 @@ def parse_lines(lines: DataFrame, mgmt_port: int = MGMT_PORT) -> tuple[DataFrame
     the management port are dropped. Quarantined lines carry ``reason``:
     ``fields``, ``clock`` or ``number``.
     """
-    text = F.regexp_replace(_without_final_cr(F.col("line")), "^\ufeff", "")
-    staged = lines.select("line_id", "file", "line_no", text.alias("__t")).where(
-        (F.col("__t") != "") & (F.col("__t") != LOG_HEADER)
-    )
+    staged = lines.select("line_id", "file", "line_no", _text().alias("__t")).where(_holds_row(F.col("__t")))
     f = _fields(F.col("__t"))
     field = [_trimmed(_unquote(F.get(f, i))) for i in range(5)]
     typed = staged.select(
