@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,12 +111,12 @@ def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
                 found, n = np.unique(run[(owner == lang) & (run < SYMBOLS ** (ORDER + 1))], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int32()), pa.array(n, pa.int64())], ["lang", "run", "n"])
 
-    rows = sample.mapInArrow(runs_of, "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(rows["lang"].unique())
+    rows = sample.mapInArrow(runs_of, "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(rows["lang"].unique().to_pylist())
     bits = np.zeros((SYMBOLS ** (ORDER + 1) + 1, len(languages)), np.float32)
     for k, lang in enumerate(languages):
-        own = rows[rows["lang"] == lang]
-        bits[:-1, k] = _code_lengths(np.bincount(own["run"], own["n"], SYMBOLS ** (ORDER + 1)))
+        own = rows.filter(pc.equal(rows["lang"], lang))
+        bits[:-1, k] = _code_lengths(np.bincount(own["run"].to_numpy(), own["n"].to_numpy(), SYMBOLS ** (ORDER + 1)))
     return LanguageModel(languages, symbols, bits)
 
 
