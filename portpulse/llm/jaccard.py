@@ -100,11 +100,13 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def shingle_frequencies(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
-    """How many documents' shingles fall in each of 2^22 hash cells.
+def shingle_levels(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
+    """How common shingles are in each of 2^22 hash cells: 0 up to a usual
+    number of documents, then one more for each doubling.
 
-    The table has one size for any input, 32 MB, and is summed on the cluster. It only
-    sets the order in which shingles are tried, never what counts as a link.
+    Cells are counted and graded on the cluster; the driver gets one byte a
+    cell, 4 MB for any input. The levels only set the order in which shingles
+    are tried, never what counts as a link.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +129,25 @@ def shingle_frequencies(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
         return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([c.tobytes() for c in parts.values()], pa.binary())], ["part", "counts"])
 
     shape = "part int, counts binary"
-    summed = docs.select("text").mapInArrow(count, shape).repartition(CELL_PARTS, "part").mapInArrow(add, shape)
-    table = np.zeros((CELL_PARTS, (1 << CELL_BITS) // CELL_PARTS), np.int64)
-    for row in summed.collect():
-        table[row.part] = np.frombuffer(row.counts, np.int64)
+    summed = stored(docs.select("text").mapInArrow(count, shape).repartition(CELL_PARTS, "part").mapInArrow(add, shape), "shingle-counts")
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [int(np.frombuffer(c.as_buffer(), np.int64).sum()) for c in batch.column("counts")]
+            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64())], ["total"])
+
+    mean = (summed.mapInArrow(total, "total long").agg(F.sum("total")).first()[0] or 0) / (1 << CELL_BITS)
+    usual = max(mean + 4 * mean**0.5, 8.0)
+
+    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(c.as_buffer(), np.int64) for c in batch.column("counts")]
+            levels = [np.ceil(np.log2(np.maximum(c / usual, 1))).astype(np.int8).tobytes() for c in found]
+            yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(levels, pa.binary())], ["part", "levels"])
+
+    table = np.zeros((CELL_PARTS, (1 << CELL_BITS) // CELL_PARTS), np.int8)
+    for row in summed.mapInArrow(grade, "part int, levels binary").collect():
+        table[row.part] = np.frombuffer(row.levels, np.int8)
     return table.ravel()
 
 
@@ -227,9 +244,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     classes = profiles.where("n_shingles > 0").groupBy(*marks).agg(F.min("doc_id").alias("first_id"))
     firsts = stored(classes, "classes")
 
-    counts = shingle_frequencies(docs, width)
-    usual = max(counts.mean() + 4 * np.sqrt(counts.mean()), 8.0)
-    levels = np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.int8)
+    levels = shingle_levels(docs, width)
     heads = (
         docs.mapInArrow(_heads(width, percent, levels), "gram long, doc_id long")
         .repartition("gram").sortWithinPartitions("gram")
