@@ -6,9 +6,12 @@ it whole would cost the square of each shingle's frequency, so it is taken in
 two column blocks. Shingles have one fixed order, rare ones first. Two
 documents of ``n`` and ``m`` shingles can only reach the similarity if they
 share a shingle within the first ``n - ceil(t n) + 1`` and ``m - ceil(t m) + 1``
-of that order (the *head* block); the overlaps there are summed per pair, pairs
-whose sum cannot reach the bound that their sizes give are discarded, and the
-rest get their whole overlap from the full rows.
+of that order (the *head* block). A shared shingle counts only if enough
+shingles follow it in both documents for the overlap that their sizes call
+for. In the smaller document that leaves a seventh of the shingles, so a
+passage that many otherwise different documents quote makes no pairs. The
+overlaps are summed per pair, pairs whose sum cannot reach the bound are
+discarded, and the rest get their whole overlap from the full rows.
 
 Large groups of near copies would still make a pair for every two members, so
 the head block is multiplied twice: first every document against one leader
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.llm.buffers import byte_view, slices
@@ -153,20 +156,23 @@ def shingle_levels(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
 
 def _heads(width: int, percent: int, levels: np.ndarray):
     """The head block: each document's rarest shingles, as many as the
-    similarity allows to be missing and one more."""
+    similarity allows to be missing and one more. ``rest`` counts the document's
+    shingles from this one on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in slices(batches):
-                heads = []
+                heads, rests = [], []
                 for found in shingle_sets(batch.column("text"), width):
                     size = len(found) - -(-percent * len(found) // 100) + 1
+                    rests.append(len(found) - np.arange(min(size, len(found)), dtype=np.int32))
                     level = levels[_cell(found)]
                     heads.append((found if not level.any() else found[np.argsort(level, kind="stable")])[:size])
                 sizes = [len(h) for h in heads]
                 ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat(ids, sizes))], ["gram", "doc_id"]
+                    [pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate(rests), pa.int32())],
+                    ["gram", "doc_id", "rest"],
                 )
 
     return run
@@ -215,17 +221,17 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     return stored(near, "links")
 
 
+def _enough(rest: Column, sizes: Column, percent: int) -> Column:
+    """Whether an overlap of ``rest`` reaches ``t (n + m) / (1 + t)``, given ``n + m``."""
+    return (100 + percent) * rest.cast("long") >= percent * sizes.cast("long")
+
+
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
-    """Sum the shared head shingles of each pair ``(a, b, n, m)`` and drop the
-    pairs whose overlap cannot reach ``t (n + m) / (1 + t)``."""
-    rest = F.greatest(F.ceil(percent * F.col("n") / 100), F.ceil(percent * F.col("m") / 100)) - 1
-    need = percent * (F.col("n") + F.col("m")) / (100 + percent)
-    return (
-        pairs.where((100 * F.col("n") >= percent * F.col("m")) & (100 * F.col("m") >= percent * F.col("n")))
-        .groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") + rest >= need - 1e-6)
-        .select("a", "b")
-    )
+    """Sum the shared head shingles of each pair ``(a, b, sizes, rest)`` and drop
+    the pairs whose overlap cannot be large enough: it is at most the shingles
+    summed and what follows the last of them."""
+    summed = pairs.groupBy("a", "b", "sizes").agg(F.count(F.lit(1)).alias("shared"), F.min("rest").alias("rest"))
+    return summed.where(_enough(F.col("shared") + F.col("rest") - 1, F.col("sizes"), percent)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -246,31 +252,47 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     levels = shingle_levels(docs, width)
     heads = (
-        docs.mapInArrow(_heads(width, percent, levels), "gram long, doc_id long")
+        docs.mapInArrow(_heads(width, percent, levels), "gram long, doc_id long, rest int")
         .repartition("gram").sortWithinPartitions("gram")
-        .mapInArrow(repeated_grams, "gram long, doc_id long")
+        .mapInArrow(repeated_grams, "gram long, doc_id long, rest int")
     )
     sizes = firsts.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").cast("int").alias("n"))
-    heads = stored(heads.join(sizes, "doc_id"), "heads")
-    leaders = heads.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("lead"), F.max("doc_id").alias("last")).where("lead.doc_id < last")
-    shared = stored(heads.join(leaders, "gram").select("gram", "doc_id", "n", "lead"), "shared-shingles")
+    early = _enough(F.col("rest"), 2 * F.col("n"), percent)
+    heads = stored(heads.join(sizes, "doc_id").withColumn("early", early), "heads")
+    leaders = (
+        heads.groupBy("gram").agg(F.min(F.when(F.col("early"), F.struct("doc_id", "n", "rest"))).alias("lead"), F.count(F.lit(1)).alias("rows"))
+        .where("lead is not null and rows > 1").drop("rows")
+    )
+    shared = stored(heads.join(leaders, "gram"), "shared-shingles")
     to_leader = shared.where("doc_id <> lead.doc_id").select(
-        F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("lead.n").alias("n"), F.col("n").alias("m")
+        F.least("doc_id", "lead.doc_id").alias("a"), F.greatest("doc_id", "lead.doc_id").alias("b"),
+        (F.col("n") + F.col("lead.n")).alias("sizes"), F.least("rest", "lead.rest").alias("rest"),
     )
-    links = _linked(_possible(to_leader, percent), docs, width, percent)
+    links = _linked(_possible(to_leader.where(_enough(F.col("rest"), F.col("sizes"), percent)), percent), docs, width, percent)
     joined = components(links)
 
     members = stored(
         shared.join(joined, F.col("doc_id") == F.col("node"), "left")
-        .select("gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("part")),
+        .select("gram", "doc_id", "n", "rest", "early", F.coalesce("component", "doc_id").alias("part")),
         "members",
     )
-    parts = members.select("gram", "part").distinct()
-    apart = parts.join(parts.withColumnRenamed("part", "other"), "gram").where("part < other")
-    across = (
-        apart.join(members.withColumnRenamed("doc_id", "a"), ["gram", "part"])
-        .join(members.select("gram", F.col("part").alias("other"), F.col("doc_id").alias("b"), F.col("n").alias("m")), ["gram", "other"])
-        .select("a", "b", "n", "m")
+    parts = members.groupBy("gram", "part").agg(F.max("early").alias("early"), F.min("n").alias("n"), F.max("rest").alias("rest"))
+    one, two = parts.where("early").alias("one"), parts.alias("two")
+    apart = one.join(
+        two,
+        (F.col("one.gram") == F.col("two.gram"))
+        & ((F.col("one.part") < F.col("two.part")) | ((F.col("one.part") > F.col("two.part")) & ~F.col("two.early")))
+        & _enough(F.least("one.rest", "two.rest"), F.col("one.n") + F.col("two.n"), percent),
+    ).select("one.gram", "one.part", F.col("two.part").alias("other"))
+    left = members.select("gram", "part", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"))
+    right = members.select("gram", F.col("part").alias("other"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"))
+    opposite = apart.join(left, ["gram", "part"]).alias("l").join(
+        right.alias("r"),
+        (F.col("l.gram") == F.col("r.gram")) & (F.col("l.other") == F.col("r.other"))
+        & _enough(F.least("rest_a", "rest_b"), F.col("n_a") + F.col("n_b"), percent),
+    )
+    across = opposite.select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (F.col("n_a") + F.col("n_b")).alias("sizes"), F.least("rest_a", "rest_b").alias("rest")
     )
     more = _linked(_possible(across, percent), docs, width, percent)
     groups = components(links.union(more))
