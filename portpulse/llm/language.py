@@ -82,11 +82,17 @@ def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     """Learn from ``doc_id, text, lang``; rows without text or language are skipped.
 
     At most ``sample_docs`` texts per language are read, whole; the counts are
-    summed on the cluster.
+    summed on the cluster. The ids are thinned to about twice that number before
+    they are ranked, so a language of any size ranks equally few.
     """
     known = labelled.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
+    ids = stored(known.select("doc_id", "lang"), "labelled-ids")
+    # One row per language, as in the model itself, so it can be broadcast.
+    shares = ids.groupBy("lang").agg((F.lit(2 * sample_docs + 50) / F.count(F.lit(1))).alias("share"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    order = Window.partitionBy("lang").orderBy(F.shiftrightunsigned(F.xxhash64("doc_id"), 11), "doc_id")
+    thinned = ids.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
+    chosen = thinned.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
     # At most sample_docs ids per language, so they can be broadcast.
     sample = stored(known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("lang", "text"), "language-sample")
 
