@@ -4,6 +4,8 @@ Every line of a document, and the document as a whole, is normalised to plain
 words and compared with licence templates: twice the number of shared bigrams
 over the sum of both numbers. A pair can only reach the threshold if their
 sizes are close, which rules most templates out before any bigram is compared.
+Notices wrapped over several lines or inside a longer line are found by windows
+of about a template's length, which start where the text shares its bigrams.
 All steps are DataFrame functions.
 """
 
@@ -71,6 +73,16 @@ def anchor_words(forms: list[tuple[str, list[str]]], ratio: float) -> list[str]:
     return chosen
 
 
+def window_lengths(words: int) -> list[int]:
+    """Window sizes for a template of so many words.
+
+    Longer windows take in notices with insertions. Shorter ones are for long
+    templates only: in a short one, the last words tell versions apart.
+    """
+    shares = (1, 1.25, 1.5) if words <= 20 else (0.75, 1, 1.25, 1.5)
+    return sorted({round(words * share) for share in shares})
+
+
 def _normal_words(text: Column) -> Column:
     """Lower-case words of letters and digits."""
     return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
@@ -81,12 +93,15 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     ``licences`` is an array of ``(line, licence, dice)``; line 0 is the text as
     a whole, lines count from 1. A line matching several templates reports the
-    closest, ties to the name that sorts first. Null and empty texts have none,
-    as has a text of under two words. Templates are a short fixed list, held in
-    the plan; they need two words each.
+    closest, ties to the name that sorts first. A notice that is only part of a
+    line, or runs over several, has the line it starts in; it is left out if the
+    text or one of its lines already reports that licence. Null and empty texts
+    have none, as has a text of under two words. Templates are a short fixed
+    list, held in the plan; they need two words each.
     """
-    forms = [(name, _bigrams(re.sub(r"[\W_]+", " ", text.lower()).split())) for name, text in templates]
-    forms = sorted((name, grams) for name, grams in forms if grams)
+    worded = sorted((name, re.sub(r"[\W_]+", " ", text.lower()).split()) for name, text in templates)
+    worded = [(name, words) for name, words in worded if len(words) > 1]
+    forms = [(name, _bigrams(words)) for name, words in worded]
     if not forms:
         raise ValueError("no template has two words")
     ratio = dice / (2 - dice)
@@ -113,6 +128,78 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
         return bound(_normal_words(unit), of_words).cast(result)
 
+    def windows(words: Column, known: Column) -> Column:
+        """Parts of the text that match a template, none overlapping a closer one.
+
+        Where a line or the text reports a licence, its windows go first, so
+        that no similar licence is reported for the same words.
+        """
+
+        def gram(i: Column) -> Column:
+            return F.concat(F.get(words, i), F.lit(" "), F.get(words, i + 1))
+
+        def of_template(shared: Column, name: str, own: list[str], text: list[str]) -> Column:
+            need, lengths = math.ceil(ratio * len(own) - 1e-9), window_lengths(len(text))
+
+            def starts(at: Column) -> Column:
+                def begins(p: Column, k: Column) -> Column:
+                    first = (k == 0) | (F.get(at, k - 1) < p - 1) | (gram(p) == " ".join(text[:2]))
+                    return (F.get(at, k + need - 1) <= p + lengths[-1] - 2) & first
+
+                return F.filter(at, begins)
+
+            def scored(p: Column, length: Column) -> Column:
+                end = F.least(p + length, F.size(words)) - 1
+                grams = F.array_distinct(F.transform(F.sequence(p, end - 1), gram))
+
+                def score(g: Column) -> Column:
+                    both = F.size(F.array_intersect(g, F.array(*map(F.lit, own))))
+                    close = 2.0 * both / (F.size(g) + len(own))
+                    other = F.when(F.array_contains(known, name), 0).otherwise(1)
+                    return F.struct(other.alias("other"), (-close).alias("far"), (-both).alias("few"), F.lit(name).alias("licence"), p.alias("start"), end.alias("end"))
+
+                return bound(grams, score)
+
+            def found(at: Column) -> Column:
+                each = F.flatten(F.transform(starts(at), lambda p: F.transform(F.array(*map(F.lit, lengths)), lambda length: scored(p, length))))
+                return F.when(F.size(at) >= need, F.filter(each, lambda w: -w.far >= dice)).otherwise(nothing)
+
+            return bound(F.filter(shared, lambda i: gram(i).isin(own)), found)
+
+        nothing = F.array().cast("array<struct<other:int,far:double,few:int,licence:string,start:int,end:int>>")
+        every = sorted({g for _, own in forms for g in own})
+        places = F.when(F.size(words) > 1, F.sequence(F.lit(0), F.size(words) - 2)).otherwise(F.array().cast("array<int>"))
+        shared = F.filter(places, lambda i: gram(i).isin(every))
+
+        def matches(at: Column) -> Column:
+            return F.flatten(F.array(*(of_template(at, name, own, text) for (name, own), (_, text) in zip(forms, worded, strict=True))))
+
+        def apart(kept: Column, w: Column) -> Column:
+            clash = F.exists(kept, lambda k: (k.start <= w.end) & (w.start <= k.end))
+            return F.when(clash, kept).otherwise(F.concat(kept, F.array(w)))
+
+        fewest = math.ceil(ratio * min(len(own) for _, own in forms) - 1e-9)
+        ranked = bound(shared, lambda at: F.when(F.size(at) >= fewest, F.array_sort(matches(at))).otherwise(nothing))
+        return F.aggregate(ranked, nothing, apart)
+
+    def with_parts(whole: Column) -> Column:
+        """The matches of lines and text, and those of windows they do not cover."""
+
+        def added(parts: Column) -> Column:
+            counts = F.transform(F.split("text", "\r?\n"), lambda line, i: F.array_repeat(i + 1, F.size(_normal_words(line))))
+
+            def placed(lines: Column) -> Column:
+                def told(w: Column) -> Column:
+                    return F.exists(whole, lambda m: (m.licence == w.licence) & ((m.line == 0) | m.line.between(F.get(lines, w.start), F.get(lines, w.end))))
+
+                new = F.filter(parts, lambda w: ~told(w))
+                return F.transform(new, lambda w: F.struct(F.get(lines, w.start).alias("line"), w.licence.alias("licence"), (-w.far).alias("dice")))
+
+            return F.when(F.size(parts) > 0, F.array_sort(F.concat(whole, bound(F.flatten(counts), placed)))).otherwise(whole)
+
+        names = F.transform(whole, lambda m: m.licence)
+        return bound(bound(_normal_words(F.col("text")), lambda words: windows(words, names)), added)
+
     words = anchor_words(forms, ratio)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     units = F.concat(F.array(F.col("text")), F.when(F.instr("text", "\n") > 0, F.split("text", "\r?\n")).otherwise(F.array().cast("array<string>")))
@@ -121,4 +208,4 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     none = F.array().cast("array<struct<line:int,licence:string,dice:double>>")
     matches = F.transform(hits, lambda u: F.struct(u.line.alias("line"), u.m.licence.alias("licence"), u.m.dice.alias("dice")))
     possible = bound(F.lower("text"), lambda low: reduce(or_, (F.contains(low, F.lit(w)) for w in words)))
-    return texts.select("doc_id", F.when(possible, matches).otherwise(none).alias("licences"))
+    return texts.select("doc_id", F.when(possible, bound(matches, with_parts)).otherwise(none).alias("licences"))

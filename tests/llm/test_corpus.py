@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from portpulse.llm.components import components
 from portpulse.llm.decontamination import find_benchmark_text, without_benchmark_documents, without_benchmark_spans
 from portpulse.llm.jaccard import similar_groups
 from portpulse.llm.language import identify_language, train_language_model
-from portpulse.llm.licences import find_licences
+from portpulse.llm.licences import TEMPLATES, find_licences
 from portpulse.llm.neighbours import nearest
 from portpulse.llm.pieces import PieceModel, decode_documents, encode_documents
 from portpulse.llm.pii import replace_personal_data
@@ -216,6 +217,22 @@ def test_licences_by_line_and_by_text(spark, empty):
     assert find_licences(empty).count() == 0
 
 
+def test_licences_wrapped_over_lines_or_inside_a_line(spark):
+    code = "\n".join(f"value_{k} = compute(value_{k - 1})" for k in range(150))
+    long = [(name, text) for name, text in TEMPLATES if len(text) > 150]
+    rows = [(k, "\n".join(f"# {line}" for line in textwrap.wrap(text, 76)) + f"\n{code}") for k, (_, text) in enumerate(long)]
+    rows += [
+        (100, f"{code}\nThis tool, like all others here, is released under the MIT License. The fonts in it are licensed under CC BY-NC 4.0. Have fun with both."),
+        (101, f"{code}\nParts of this were once licensed under the Apache License, Version 1.1, and are no more."),
+        (102, f"{rows[0][1]}\n{rows[1][1]}\n{rows[1][1]}"),
+    ]
+    got = {r.doc_id: [(m.line, m.licence) for m in r.licences] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {k: got[k] for k in range(len(long))} == {k: [(1, name)] for k, (name, _) in enumerate(long)}
+    assert got[100] == [(151, "CC-BY-NC-4.0"), (151, "MIT")] and got[101] == []
+    first, second = (rows[k][1].count("\n") + 1 for k in (0, 1))
+    assert got[102] == [(1, long[0][0]), (first + 1, long[1][0]), (first + second + 1, long[1][0])]
+
+
 def test_shards_are_balanced_gapless_and_keep_copies_together(spark, empty):
     rows = [(k, None if k % 97 == 0 else f"text {k // 3} " + "word " * (k // 3 * 7 % 50)) for k in range(6000)]
     dealt = shard_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), 8).collect()
