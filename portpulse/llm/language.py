@@ -4,10 +4,12 @@ Each language has a tree of byte contexts up to ``ORDER`` bytes deep, with the
 counts of the bytes that followed each context. A byte's probability comes from
 the longest context: ``n / (total + distinct)`` if it was seen there; else the
 escape probability ``distinct / (total + distinct)``, shared among the unseen
-bytes in proportion to the next shorter context. The statistics are frozen
-after training, so every context's code lengths are worked out once and a text
-is scored by looking up the exact code length of each of its bytes. The
-language with the shortest total wins.
+bytes in proportion to the next shorter context. All byte values are told apart,
+but for ASCII capitals, digits and line breaks. The statistics are frozen after
+training, so the code length of every run of bytes that was seen is worked out
+once and kept in a hash table; that of any other run is the cost of escaping
+from its context plus the code length in the shorter one. A text is scored by
+the exact code length of each of its bytes; the shortest total wins.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from portpulse.llm.buffers import byte_view, extended, slices
 from portpulse.llm.storage import stored
 
 ORDER = 3
-#: Distinct byte symbols: the most frequent ones, the last shared by all others.
-SYMBOLS = 40
 #: Training texts per language, those with the smallest hash of their id.
 SAMPLE_DOCS = 1000
+#: Bytes scored at a time, so that they stay in the processor's cache.
+BLOCK = 1 << 16
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32  # capitals
@@ -36,46 +38,128 @@ _FOLD[48:58] = 48  # digits
 _FOLD[[9, 10, 11, 12, 13]] = 32
 
 
+#: No run of UTF-8 bytes has this value.
+_EMPTY = np.uint32(0xFFFFFFFF)
+
+
+class RunTable:
+    """A hash table from runs of bytes, as numbers, to rows of values."""
+
+    def __init__(self, runs: np.ndarray, *values: np.ndarray) -> None:
+        bits = max(4, int(2 * len(runs)).bit_length())
+        self.shift = np.uint32(32 - bits)
+        self.runs = np.full(1 << bits, _EMPTY, np.uint32)
+        runs = runs.astype(np.uint32)
+        slots, left = self._first(runs), np.arange(len(runs))
+        while len(left):
+            free = left[self.runs[slots[left]] == _EMPTY]
+            self.runs[slots[free]] = runs[free]
+            left = left[self.runs[slots[left]] != runs[left]]
+            slots[left] = (slots[left] + 1) % len(self.runs)
+        self.values = [np.zeros(len(self.runs), np.float32) for _ in values]
+        for own, given in zip(self.values, values, strict=True):
+            own[slots] = given
+
+    def _first(self, runs: np.ndarray) -> np.ndarray:
+        return ((runs * np.uint32(2654435769)) >> self.shift).astype(np.int64)
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each run's slot, and the places of the runs that have none; the slot
+        of those is empty and its values are zero."""
+        slots = self._first(runs)
+        held = self.runs[slots]
+        other = np.flatnonzero(held != runs)
+        missing = [other[held[other] == _EMPTY]]
+        other = other[held[other] != _EMPTY]
+        while len(other):
+            slots[other] = (slots[other] + 1) % len(self.runs)
+            held = self.runs[slots[other]]
+            missing.append(other[held == _EMPTY])
+            other = other[(held != runs[other]) & (held != _EMPTY)]
+        return slots, np.concatenate(missing)
+
+
+def _known(runs: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chances of the last bytes of distinct sorted runs, given those in the
+    shorter context; their contexts, and the factor on the shorter context's
+    chances for bytes that were not seen there."""
+    contexts, first, distinct = np.unique(runs >> 8, return_index=True, return_counts=True)
+    if not len(runs):
+        return np.zeros(0), contexts, np.zeros(0)
+    total = np.add.reduceat(counts, first)
+    left = np.where(distinct < 256, np.maximum(1 - np.add.reduceat(shorter, first), 1e-12), 0)
+    escape = np.where(left > 0, distinct / (total + distinct), 0)
+    return counts / np.repeat(total, distinct) * np.repeat(1 - escape, distinct), contexts, escape / np.maximum(left, 1e-12)
+
+
+class ByteContexts:
+    """One language's code lengths, from the counts of its runs of ``ORDER + 1`` bytes."""
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray) -> None:
+        def ends(size: int) -> tuple[np.ndarray, np.ndarray]:
+            found, place = np.unique(runs & ((1 << 8 * size) - 1), return_inverse=True)
+            return found, np.bincount(place, counts, len(found))
+
+        chance = np.full(256, 1 / 256)
+        for size in (1, 2):
+            found, n = ends(size)
+            known, contexts, factor = _known(found, n, chance[found & 255])
+            escapes = np.ones(256 ** (size - 1))
+            escapes[contexts] = factor
+            chance = np.outer(escapes, chance).ravel()
+            chance[found] = known
+        triples, n = ends(3)
+        known, contexts, factor = _known(triples, n, chance[triples & 0xFFFF])
+        pair_escapes = np.ones(1 << 16)
+        pair_escapes[contexts] = factor
+        order = np.argsort(runs)
+        runs, counts = runs[order], counts[order]
+        longest, contexts, factor = _known(runs, counts, known[np.searchsorted(triples, runs & 0xFFFFFF)])
+        every = np.union1d(triples, contexts)
+        chances, escapes = pair_escapes[every >> 8] * chance[every & 0xFFFF], np.ones(len(every))
+        chances[np.searchsorted(every, triples)] = known
+        escapes[np.searchsorted(every, contexts)] = factor
+        self.pairs, self.pair_escapes = (-np.log2(np.maximum(x, 1e-300)).astype(np.float32) for x in (chance, pair_escapes))
+        self.triples = RunTable(every, -np.log2(chances), -np.log2(np.maximum(escapes, 1e-300)))
+        self.longest = RunTable(runs, -np.log2(longest))
+
+    def bits(self, runs: np.ndarray) -> np.ndarray:
+        """The code length of each run's last byte after the bytes before it."""
+        slots, new = self.longest.find(runs)
+        bits = self.longest.values[0][slots]
+        if len(new):
+            runs = runs[new]
+            ends = runs & np.uint32(0xFFFFFF)
+            slots, newer = self.triples.find(ends)
+            shorter = self.triples.values[0][slots]
+            ends = ends[newer]
+            shorter[newer] = self.pair_escapes[ends >> np.uint32(8)] + self.pairs[ends & np.uint32(0xFFFF)]
+            bits[new] = shorter + self.triples.values[1][self.triples.find(runs >> np.uint32(8))[0]]
+        return bits
+
+
 @dataclass
 class LanguageModel:
-    """``symbols`` maps bytes to symbols; ``bits`` has a row per run of
-    ``ORDER + 1`` symbols and a column per language, and a last row of zeros."""
+    """The languages in order, and the byte contexts of each."""
 
     languages: list[str]
-    symbols: np.ndarray
-    bits: np.ndarray
-
-
-def _runs(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The run of symbols that ends at each byte, every text preceded by
-    ``ORDER`` spaces (which have the run number past the last), and the starts."""
-    lengths = np.diff(offsets)
-    starts = offsets[:-1] + ORDER * np.arange(len(lengths))
-    padded = np.full(len(data) + ORDER * len(lengths), symbols[32], np.int32)
-    text = np.ones(len(padded), bool)
-    for k in range(ORDER):
-        text[starts + k] = False
-    padded[text] = symbols[data]
-    run = np.zeros(len(padded), np.int32)
-    for k in range(ORDER, -1, -1):
-        run[k:] = run[k:] * SYMBOLS + padded[: len(padded) - k]
-    run[~text] = SYMBOLS ** (ORDER + 1)
-    return run, starts
-
-
-def _code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each run of symbols, from the counts of all such runs."""
-    chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order, SYMBOLS).sum(axis=0)
-        shorter = np.tile(chance, (seen.shape[0] // chance.shape[0], 1))
-        total, distinct = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        unseen = np.where(seen == 0, shorter, 0)
-        left = unseen.sum(axis=1, keepdims=True)
-        escape = np.where(left > 0, distinct / np.maximum(total + distinct, 1), 0)
-        known = seen / np.maximum(total, 1) * (1 - escape)
-        chance = np.where(total > 0, known + escape * unseen / np.maximum(left, 1e-300), shorter)
-    return -np.log2(chance).ravel()
+    contexts: list[ByteContexts]
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ``ORDER + 1`` bytes that end at each byte, as a number; every text is
+    preceded by spaces."""
+    folded = _FOLD[data].astype(np.uint32)
+    runs = folded.copy()
+    full = np.diff(offsets) > 0
+    starts, ends = offsets[:-1][full], offsets[1:][full]
+    for k in range(1, ORDER + 1):
+        before = np.full(len(folded), 32, np.uint32)
+        before[k:] = folded[:-k]
+        for j in range(k):
+            before[(starts + j)[starts + j < ends]] = 32
+        runs |= before << np.uint32(8 * k)
+    return runs
 
 
 def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
@@ -96,34 +180,19 @@ def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     # At most sample_docs ids per language, so they can be broadcast.
     sample = stored(known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("lang", "text"), "language-sample")
 
-    def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, _ = byte_view(batch.column("text"))
-            count = np.bincount(_FOLD[data], minlength=256)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(256), pa.int32()), pa.array(count, pa.int64())], ["byte", "n"])
-
-    counts = sample.select("text").mapInArrow(bytes_of, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
-    common = [r.byte for r in sorted(counts, key=lambda r: (-r.n, r.byte)) if r.n and r.byte != 32][: SYMBOLS - 2]
-    symbols = np.full(256, SYMBOLS - 1, np.int32)
-    symbols[[32, *common]] = np.arange(len(common) + 1)
-    symbols = symbols[_FOLD]
-
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            langs = np.array(batch.column("lang").to_pylist(), object)
-            run, starts = _runs(*byte_view(batch.column("text")), symbols)
-            owner = np.repeat(langs, np.diff([*starts, len(run)]))
-            for lang in set(langs):
-                found, n = np.unique(run[(owner == lang) & (run < SYMBOLS ** (ORDER + 1))], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int32()), pa.array(n, pa.int64())], ["lang", "run", "n"])
-
-    rows = sample.mapInArrow(runs_of, "lang string, run int, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow()
+            names, place = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
+            data, offsets = byte_view(batch.column("text"))
+            runs, owner = _runs(data, offsets), np.repeat(place, np.diff(offsets))
+            for k, lang in enumerate(names):
+                found, n = np.unique(runs[owner == k], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["lang", "run", "n"])
+
+    rows = sample.mapInArrow(runs_of, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(rows["lang"].unique().to_pylist())
-    bits = np.zeros((SYMBOLS ** (ORDER + 1) + 1, len(languages)), np.float32)
-    for k, lang in enumerate(languages):
-        own = rows.filter(pc.equal(rows["lang"], lang))
-        bits[:-1, k] = _code_lengths(np.bincount(own["run"].to_numpy(), own["n"].to_numpy(), SYMBOLS ** (ORDER + 1)))
-    return LanguageModel(languages, symbols, bits)
+    own = (rows.filter(pc.equal(rows["lang"], lang)) for lang in languages)
+    return LanguageModel(languages, [ByteContexts(r["run"].to_numpy(), r["n"].to_numpy()) for r in own])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -145,8 +214,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             data, offsets = byte_view(texts)
             names, scores = np.full(batch.num_rows, "und", object), np.zeros(batch.num_rows)
             if known.languages and len(data):
-                runs, starts = _runs(data, offsets, known.symbols)
-                bits = np.add.reduceat(known.bits[runs], starts, axis=0, dtype=np.float64)
+                runs, full = _runs(data, offsets), np.diff(offsets) > 0
+                bits = np.zeros((batch.num_rows, len(known.languages)))
+                for k, contexts in enumerate(known.contexts):
+                    lengths = np.concatenate([contexts.bits(runs[at : at + BLOCK]) for at in range(0, len(runs), BLOCK)])
+                    bits[full, k] = np.add.reduceat(lengths, offsets[:-1][full], dtype=np.float64)
                 best = bits.argmin(axis=1)
                 gap = (bits - bits.min(axis=1, keepdims=True)) * np.log(2)
                 letters = np.r_[0, np.cumsum((data | 32) - np.uint8(97) < 26)]

@@ -18,7 +18,7 @@ from portpulse.llm import suffixes
 from portpulse.llm.components import components
 from portpulse.llm.decontamination import find_benchmark_text, without_benchmark_documents, without_benchmark_spans
 from portpulse.llm.jaccard import similar_groups
-from portpulse.llm.language import identify_language, train_language_model
+from portpulse.llm.language import ByteContexts, identify_language, train_language_model
 from portpulse.llm.licences import TEMPLATES, find_licences
 from portpulse.llm.neighbours import nearest
 from portpulse.llm.pieces import PieceModel, decode_documents, encode_documents
@@ -194,6 +194,26 @@ def test_languages_are_told_apart(spark, empty):
     assert {r.lang_pred for r in identify_language(table, nothing).collect()} == {"und"}
 
 
+def test_languages_with_rare_bytes_are_told_apart(spark):
+    rng = random.Random(5)
+    # The first language has most of the text and uses every printable character.
+    rows = [(k, "".join(rng.choices([chr(c) for c in range(32, 127)], k=2000)), "aa") for k in range(60)]
+    for lang, letters in (("el", "αβγδεζηθικ"), ("he", "אבגדהוזחטי")):
+        rows += [(len(rows) + k, " ".join("".join(rng.choices(letters, k=5)) for _ in range(6)), lang) for k in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(table.where("doc_id % 2 = 0"))
+    assert all(r.lang_pred == r.lang and r.score > 0.99 for r in identify_language(table, model).collect())
+
+
+def test_byte_chances_add_up_in_every_context():
+    text = np.frombuffer("aba abc äöä ab ".encode() * 3 + bytes(range(128)), np.uint8).astype(np.int64)
+    runs, counts = np.unique(text[:-3] << 24 | text[1:-2] << 16 | text[2:-1] << 8 | text[3:], return_counts=True)
+    contexts = ByteContexts(runs, counts)
+    for context in (b"aba", b" ab", b"xab", b"xya", b"\xc3\xa4\xc3", b"\xd7\x90\xd7"):
+        after = (int.from_bytes(context) << 8) + np.arange(256)
+        assert np.exp2(-contexts.bits(after.astype(np.uint32)).astype(float)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_secrets_by_pattern_and_by_network(spark, empty):
     rng = random.Random(4)
     keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(80)]
