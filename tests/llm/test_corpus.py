@@ -22,7 +22,7 @@ from portpulse.llm.language import ByteContexts, identify_language, train_langua
 from portpulse.llm.licences import TEMPLATES, find_licences
 from portpulse.llm.neighbours import nearest
 from portpulse.llm.pieces import PieceModel, decode_documents, encode_documents
-from portpulse.llm.pii import replace_personal_data
+from portpulse.llm.pii import GIVEN, replace_personal_data
 from portpulse.llm.secret_scan import find_secrets, labelled_findings, train_secret_model
 from portpulse.llm.sharding import shard_documents
 
@@ -164,6 +164,23 @@ def test_surrogates_are_consistent_distinct_and_in_format(spark, empty):
     assert replace_personal_data(empty, "key").count() == 0
 
 
+def test_names_are_replaced_wherever_a_document_repeats_them(spark):
+    # Invented people.
+    rows = [
+        (1, "Mr. John Smith called. Smith said that SMITH's brother John F. Smith knows Blacksmith."),
+        (2, "Prof. Dr. Okonkwo met Mary Jones; Jones thanked Okonkwo."),
+        (3, "Mrs. Smith wrote to Mr. Smith."),
+        (4, "A smith and Smith are not named here. The General Public License."),
+    ]
+    got = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    one = re.fullmatch(r"Mr\. (\w+) (\w+) called\. (\w+) said that (\w+)'s brother \w+ (\w+) knows Blacksmith\.", got[1].text)
+    assert one and one[2] == one[3] == one[4].capitalize() == one[5] != "Smith" and one[1] != "John" and got[1].n_replaced == 4
+    two = re.fullmatch(r"Prof\. Dr\. (\w+) met (\w+) (\w+); (\w+) thanked (\w+)\.", got[2].text)
+    assert two and two[1] == two[5] != "Okonkwo" and two[3] == two[4] != "Jones" and two[2] in GIVEN["f", "latin"] and got[2].n_replaced == 4
+    assert got[3].text == f"Mrs. {one[2]} wrote to Mr. {one[2]}."
+    assert (got[4].text, got[4].n_replaced) == (rows[3][1], 0)
+
+
 def test_pieces_restore_every_text_and_score_best(docs, empty):
     model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     both = decode_documents(encode_documents(docs, model), model)
