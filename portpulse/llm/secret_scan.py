@@ -1,8 +1,8 @@
 """Secrets in texts: fixed patterns, and a small convolutional network over
 characters for what the patterns miss.
 
-Every long token is a candidate. The network reads it with the text around it
-and is trained on labelled findings; half of them are shown without their
+Every long token is a candidate. The network reads all of it and the text on both
+sides in overlapping windows, of which the highest score counts. It is trained on labelled findings; half of them are shown without their
 surroundings, so that a key counts as one wherever it stands. Its scores are
 calibrated on findings held out from training. The threshold finds ``RECALL`` of
 those with as few false ones as possible, halfway down to the next false one.
@@ -27,8 +27,11 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 KINDS = ["assign", "access", "hex", "model"]
 
-#: Characters read before a candidate and in all, and training findings per class.
-BEFORE, WINDOW = 16, 64
+#: Characters read on each side of a candidate, in a window, and from one window
+#: to the next; and training findings per class.
+BEFORE, WINDOW, STEP = 16, 64, 24
+#: A window shows a secret if it has so many characters of it, or all.
+SHOWN = 20
 SAMPLE = 3000
 RECALL = 0.98
 _FILTERS, _REACH, _WIDTH = 24, 5, 8
@@ -48,10 +51,19 @@ def _candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text)]
 
 
-def _window(text: str, start: int) -> bytes:
-    """The candidate with its surroundings, one byte a character, padded by NULs."""
-    before = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0")
-    return (before + text[start : start + WINDOW - BEFORE]).ljust(WINDOW, "\0").encode("latin-1", "replace")
+def _windows(text: str, start: int, end: int) -> list[tuple[int, bytes]]:
+    """Windows over a candidate and its surroundings, each with the place it
+    begins at; one byte a character, padded by NULs."""
+    places = range(start - BEFORE, max(end + BEFORE - WINDOW + STEP, start - BEFORE + 1), STEP)
+    return [(at, ("\0" * -at + text[max(0, at) : at + WINDOW]).ljust(WINDOW, "\0").encode("latin-1", "replace")) for at in places]
+
+
+def _shows(at: int, spans: list[tuple[int, int, int]]) -> bool | None:
+    """Whether the window at a place shows one of the secrets; None if only a scrap of one."""
+    seen = [(min(e, at + WINDOW) - max(s, at), e - s) for s, _, e in spans]
+    if any(n >= min(size, SHOWN) for n, size in seen):
+        return True
+    return None if any(n > 0 for n, _ in seen) else False
 
 
 @dataclass
@@ -127,15 +139,19 @@ class SecretModel:
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """``doc_id, window, secret``: every candidate of the documents, labelled by
-    whether a pattern found it."""
+    """``doc_id, window, secret``: all windows over the documents' candidates,
+    labelled by whether they show a pattern's finding that meets the candidate.
+    Windows with a scrap of one are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 spans = pattern_spans(text or "")
-                rows += [(doc, _window(text, a), any(s < b and a < e for s, _, e in spans)) for a, b in _candidates(text or "")]
+                for a, b in _candidates(text or ""):
+                    near = [s for s in spans if s[0] < b and a < s[2]]
+                    labelled = ((window, _shows(at, near)) for at, window in _windows(text, a, b))
+                    rows += [(doc, window, secret) for window, secret in labelled if secret is not None]
             yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "window", "secret"), r, strict=True)) for r in rows], schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("window", pa.binary()), ("secret", pa.bool_())])
@@ -176,17 +192,18 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            spans, places, windows = [], [], []
+            spans, places, firsts, windows = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 spans.append(pattern_spans(text) if text else [])
                 if model and text:
                     for a, b in _candidates(text):
                         if not any(s < b and a < e for s, _, e in spans[row]):
                             places.append((row, a, b))
-                            windows.append(_window(text, a))
+                            firsts.append(len(windows))
+                            windows += [window for _, window in _windows(text, a, b)]
             if windows:
                 scores = model.scores(np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WINDOW))
-                for k in np.flatnonzero(scores >= model.threshold):
+                for k in np.flatnonzero(np.maximum.reduceat(scores, firsts) >= model.threshold):
                     row, a, b = places[k]
                     spans[row].append((a, 3, b))
             out = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(s)] for s in spans]

@@ -247,6 +247,19 @@ def test_secrets_by_pattern_and_by_network(spark, empty):
     assert train_secret_model(labelled_findings(empty)) is None and find_secrets(empty, None).count() == 0
 
 
+def test_secrets_late_in_a_long_candidate(spark):
+    rng = random.Random(8)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(82)]
+    # Invented keys and paths; the last two have a gap in the hex run.
+    path = "/".join(["words", "andmore", "wordsand", "plain"] * 4)
+    rows = [(k, f'text token = "{key}" more {"wordsandwords" * 2}{k % 7 * "a"} in {path[k % 9 :]}/x') for k, key in enumerate(keys[:80])]
+    rows += [(200, f"see {path}/{keys[80][:19]}Z{keys[81][:20]} there"), (201, f"see {path}/plain/words there")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train_secret_model(labelled_findings(table))
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in find_secrets(table, model).collect()}
+    assert got[200] == [("model", 4, 4 + len(path) + 41)] and got[201] == []
+
+
 def test_licences_by_line_and_by_text(spark, empty):
     rows = [(1, "Some prose.\nreleased under the MIT license\nMore."), (2, "Licensed under CC BY-NC 4.0."), (3, "license"), (4, None), (5, ""), (6, "This program is free software; you can redistribute it"), (7, "Licensed under CC BY 4.0")]
     got = {r.doc_id: [(m.line, m.licence) for m in r.licences] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
