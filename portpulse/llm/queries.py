@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portpulse.llm.alignment import Tokenizers, align_documents, link_support
 from portpulse.llm.decontamination import find_benchmark_text
 from portpulse.llm.jaccard import similar_groups
 from portpulse.llm.language import identify_language, train_language_model
 from portpulse.llm.licences import find_licences
+from portpulse.llm.line_index import LineIndex
 from portpulse.llm.neighbours import nearest
 from portpulse.llm.pieces import PieceModel, decode_documents, encode_documents
 from portpulse.llm.pii import replace_personal_data
+from portpulse.llm.resampling import resample
 from portpulse.llm.secret_scan import find_secrets, labelled_findings, train_secret_model
 from portpulse.llm.sharding import shard_documents
 from portpulse.llm.suffixes import remove_repeated_strings
@@ -111,3 +114,26 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The nearest vectors of every twentieth embedding."""
     vectors = _table(spark, tables, "embeddings").select("vec_id", "embedding")
     return nearest(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def repeated_lines_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without lines that many documents repeat."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    left = LineIndex(spark).insert(docs).without_repeated_lines(docs)
+    return left.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How two tokenizers' tokens of each document match, and how usual the links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = Tokenizers.load(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = align_documents(_table(spark, tables, "documents").select("doc_id", "text"), tokenizers)
+    digest = F.when(F.col("aligned.n_a") == 0, "").otherwise(F.sha2("aligned.groups", 256)).alias("groups_sha256")
+    counted = link_support(aligned.select("doc_id", *[f"aligned.{c}" for c in ("n_a", "n_b", "n_groups", "n_links")], digest, "aligned.link_a", "aligned.link_b"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the benchmark's words, ranked."""
+    docs = _table(spark, tables, "documents")
+    return resample(docs, _table(spark, tables, "benchmark")).select("doc_id", "n_features", "weight", "score", "rank")
