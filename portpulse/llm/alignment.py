@@ -27,9 +27,12 @@ from portpulse.llm.frequent import join_counted
 from portpulse.llm.storage import stored
 
 SPACE = "▁"
-#: Parts of texts whose tokens are remembered by a Python worker, for each side.
-CACHED_PARTS = 300_000
+#: Parts of texts whose tokens a Python worker remembers for each side; as many
+#: older ones are kept until the next such number has been met.
+CACHED_PARTS = 100_000
 CACHED_LENGTH = 64
+#: Bytes of text aligned at a time.
+SLICE_BYTES = 1 << 19
 
 #: How byte-level vocabularies of this kind split a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,19 +64,31 @@ class _Side:
         self.lengths = np.array([len(b) for b in self.token_bytes], np.int64)
         self.names = np.array([[f"{i}{end}" for i in range(len(self.token_bytes))] for end in ",|;"], object)
         self._known: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
 
-    def _encode(self, parts: list[str]) -> list[list[int]]:
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, 4 bytes each."""
         raise NotImplementedError
 
+    def _text(self, ids: bytes) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, np.int32).tolist()))
+
+    def _learn(self, parts: list[str]) -> None:
+        """Remember the ids of new parts; None for a part that they do not restore."""
+        encoded = self._encode(parts)
+        if self._text(b"".join(encoded)) != "".join(f" {part}" for part in parts).encode():
+            encoded = [ids if self._text(ids) == b" " + part.encode() else None for part, ids in zip(parts, encoded, strict=True)]
+        self._known.update(zip(parts, encoded, strict=True))
+
     def ids(self, texts: list[list[str]]) -> list[np.ndarray | None]:
         """Token ids of texts in parts; None if their bytes are not the text's."""
-        known = self._known
-        if len(known) > CACHED_PARTS:
-            known.clear()
-        new = [part for part in set().union(*texts) if part not in known]
-        for part, ids in zip(new, self._encode(new), strict=True):
-            same = b"".join(map(self.token_bytes.__getitem__, ids)) == b" " + part.encode()
-            known[part] = array("i", ids).tobytes() if same else None
+        if len(self._known) > CACHED_PARTS:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        missing = [part for part in set().union(*texts) if part not in known]
+        known.update((part, older[part]) for part in missing if part in older)
+        new = [part for part in missing if part not in known]
+        self._learn(new)
         out = []
         for parts in texts:
             try:
@@ -103,8 +118,18 @@ class _ByteLevel(_Side):
         self._encoding = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         super().__init__()
 
-    def _encode(self, parts: list[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(" " + part) for part in parts]
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        # Parts without blanks at their ends are encoded in one go, as one text.
+        clean = [bool(p) and not p[0].isspace() and not p[-1].isspace() for p in parts]
+        some = [part for part, is_clean in zip(parts, clean, strict=True) if is_clean]
+        ids = np.array(self._encoding.encode_ordinary("".join(f" {part}" for part in some)), np.int32)
+        at = np.cumsum([0, *(len(part.encode()) + 1 for part in some)])
+        cuts = (4 * np.searchsorted(np.cumsum(self.lengths[ids]), at, "right")).tolist()
+        raw, bounds = ids.tobytes(), iter(zip(cuts[:-1], cuts[1:], strict=True))
+        return [
+            raw[slice(*next(bounds))] if is_clean else array("i", self._encoding.encode_ordinary(" " + part)).tobytes()
+            for part, is_clean in zip(parts, clean, strict=True)
+        ]
 
 
 class _Pieces(_Side):
@@ -120,8 +145,8 @@ class _Pieces(_Side):
             raise ValueError("the model has pieces that go on past a space")
         super().__init__()
 
-    def _encode(self, parts: list[str]) -> list[list[int]]:
-        return self._model.encode(parts, num_threads=1)
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        return [array("i", ids).tobytes() for ids in self._model.encode(parts, num_threads=1)]
 
 
 @dataclass(frozen=True)
@@ -218,7 +243,7 @@ def align_documents(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     docs = docs.drop("aligned")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             aligned = _align(batch.column(batch.schema.get_field_index("text")).to_pylist(), *_sides(tokenizers))
             yield pa.RecordBatch.from_arrays([*batch.columns, aligned], [*batch.schema.names, "aligned"])
 
