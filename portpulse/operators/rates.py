@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portpulse.constants import SERIES
@@ -56,7 +56,7 @@ class SeriesOrder:
         return SeriesOrder(("ts", "seq"), clock_bucket("ts", unit))
 
     @staticmethod
-    def arrival(bits: int = 26) -> SeriesOrder:
+    def arrival(bits: int = 20) -> SeriesOrder:
         """``seq`` alone; buckets are blocks of 2**bits sequence numbers."""
         return SeriesOrder(("seq",), seq_bucket("seq", bits))
 
@@ -120,41 +120,105 @@ def public(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def _runs(samples: DataFrame, o: SeriesOrder) -> DataFrame:
+    """One row per series and bucket, with its samples sorted in ``run``.
+
+    A run is short: a port is polled every few seconds and a bucket is a clock
+    minute, or a fixed number of log rows."""
+    first = [*o.columns, *[c for c in ("ts", "seq") if c not in o.columns]]
+    sample = F.struct(*first, "rx_bytes", "tx_bytes")
+    rows = samples.select(*SAMPLE_COLUMNS).withColumn(_BUCKET, o.bucket)
+    return rows.groupBy(*SERIES, _BUCKET).agg(F.sort_array(F.collect_list(sample)).alias("run"))
+
+
+def _difference(now: Column, before: Column) -> Column:
+    return F.struct(
+        F.try_subtract(now["rx_bytes"], before["rx_bytes"]).alias("rx_rate"),
+        F.try_subtract(now["tx_bytes"], before["tx_bytes"]).alias("tx_rate"),
+    )
+
+
+def _survives(rates: Column) -> Column:
+    return (rates["rx_rate"] >= 0) & (rates["tx_rate"] >= 0)
+
+
+def _summaries(runs: DataFrame, tails: DataFrame | None) -> DataFrame:
+    """What each run needs of the runs before it, and what it adds to them.
+
+    ``before`` is the sample before the run, ``rates_before`` the rates of the
+    last surviving interval before it; ``last`` and ``rates`` are the same as of
+    the run's end (``rates`` is NULL if no interval of the run survived). The
+    tails of an earlier log stand as one more run before all others."""
+    run = F.col("run")
+    inner = F.transform(F.slice(run, 2, F.size(run)), lambda sample, i: _difference(sample, run[i]))
+    parts = runs.select(
+        *SERIES, _BUCKET, run[0].alias("first"), F.element_at(run, -1).alias("last"),
+        F.try_element_at(F.filter(inner, _survives), F.lit(-1)).alias("inner"),
+    )
+    if tails is not None:
+        sample, nothing = parts.schema["last"].dataType, F.lit(None)
+        parts = parts.unionByName(tails.select(
+            *SERIES, F.lit(-1).cast("long").alias(_BUCKET), nothing.cast(sample).alias("first"),
+            F.struct(*sample.names).cast(sample).alias("last"),
+            F.when(F.col("rx_rate").isNotNull(), F.struct("rx_rate", "tx_rate")).alias("inner"),
+        ))
+    series = Window.partitionBy(*SERIES).orderBy(_BUCKET)
+    entered = parts.withColumn("before", F.lag("last").over(series))
+    first = _difference(F.col("first"), F.col("before"))
+    ended = entered.withColumn("rates", F.coalesce("inner", F.when(_survives(first), first)))
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    return ended.select(*SERIES, _BUCKET, "before", "last", "rates", F.last("rates", ignorenulls=True).over(earlier).alias("rates_before"))
+
+
+def _features(samples: DataFrame, o: SeriesOrder, tails: DataFrame | None = None) -> DataFrame:
+    """``FEATURE_COLUMNS`` and ``late`` (the sample's clock is earlier than that of
+    the sample before it). The summaries of the runs resolve what goes over from
+    run to run, so the rows are joined once."""
+    runs = _runs(samples, o)
+    # Every run has a summary; a left join adds no filter that would keep the two
+    # sides from sharing their shuffle.
+    known = runs.join(_summaries(runs, tails).drop("last", "rates"), [*SERIES, _BUCKET], "left")
+    run = F.col("run")
+
+    def interval(sample: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get(run, i - 1)).otherwise(F.col("before"))
+        return F.struct(
+            sample.alias("sample"), _difference(sample, before).alias("now"),
+            F.coalesce(sample["ts"] < before["ts"], F.lit(False)).alias("late"),
+        )
+
+    rows = known.select(*SERIES, _BUCKET, "rates_before", F.inline(F.transform(run, interval)))
+    surviving = rows.where(_survives(F.col("now"))).select("*", F.col("sample.*"))
+    previous = F.lag("now").over(Window.partitionBy(*SERIES, _BUCKET).orderBy(*o.columns))
+    lagged = surviving.select("*", F.coalesce(previous, "rates_before").alias("lag1")).where("lag1 is not null")
+    return lagged.select(
+        *SAMPLE_COLUMNS, "now.rx_rate", "now.tx_rate",
+        F.col("lag1.rx_rate").alias("rx_rate_lag1"), F.col("lag1.tx_rate").alias("tx_rate_lag1"), "late",
+    )
+
+
 def rate_features(samples: DataFrame, order: str | SeriesOrder = "clock") -> DataFrame:
     """Model-ready rows from clean samples: deltas, reset filter, lags,
     warm-up dropped. One row per surviving sample with ``FEATURE_COLUMNS``."""
-    o = _order(order)
-    deltas = drop_counter_resets(drop_first_sample(counter_deltas(samples, o)))
-    return public(drop_lag_warmup(lag_features(deltas, o)), FEATURE_COLUMNS)
-
-
-def _continued(tails: DataFrame | None, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Samples and surviving intervals in arrival order, each with the last one
-    of its series from before (``tails``)."""
-    if tails is None:
-        deltas = counter_deltas(samples, "arrival")
-        return samples.select(*SAMPLE_COLUMNS), drop_counter_resets(drop_first_sample(deltas)).select(*DELTA_COLUMNS)
-    known = samples.select(*SAMPLE_COLUMNS).unionByName(tails.select(*SAMPLE_COLUMNS))
-    deltas = drop_counter_resets(drop_first_sample(counter_deltas(known, "arrival")))
-    return known, deltas.select(*DELTA_COLUMNS).unionByName(drop_first_sample(tails).select(*DELTA_COLUMNS))
+    return public(_features(samples, _order(order)), FEATURE_COLUMNS)
 
 
 def features_after(tails: DataFrame | None, samples: DataFrame) -> DataFrame:
-    """Rate features, in arrival order, of samples that all arrived after those
-    that ``tails`` sums up. Equal to the rows that the whole history gives."""
-    _, surviving = _continued(tails, samples)
-    return public(drop_lag_warmup(lag_features(surviving, "arrival")), FEATURE_COLUMNS)
+    """Rate features and ``late``, in arrival order, of samples that all arrived
+    after those that ``tails`` sums up. Equal to the rows that the whole history
+    gives; ``late`` marks a clock earlier than that of the sample before."""
+    return _features(samples, SeriesOrder.arrival(), tails)
 
 
 def series_tails(tails: DataFrame | None, samples: DataFrame) -> DataFrame:
     """What later samples need of each series: its last sample, with the rates
     of its last surviving interval (NULL if it has none yet)."""
-    known, surviving = _continued(tails, samples)
-    last = known.groupBy(*SERIES).agg(
-        *[F.max_by(c, "seq").alias(c) for c in ("ts", "rx_bytes", "tx_bytes")], F.max("seq").alias("seq")
+    parts = _summaries(_runs(samples, SeriesOrder.arrival()), tails)
+    last = parts.groupBy(*SERIES).agg(
+        F.max_by("last", _BUCKET).alias("last"),
+        F.max_by("rates", F.when(F.col("rates").isNotNull(), F.col(_BUCKET))).alias("rates"),
     )
-    kept = surviving.groupBy(*SERIES).agg(*[F.max_by(c, "seq").alias(c) for c in ("rx_rate", "tx_rate")])
-    return last.join(kept, list(SERIES), "left").select(*DELTA_COLUMNS)
+    return last.select("last.*", *SERIES, "rates.*").select(*DELTA_COLUMNS)
 
 
 def rows_since(features: DataFrame, cursor: int) -> DataFrame:

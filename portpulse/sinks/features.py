@@ -73,7 +73,7 @@ class ArrivalFeatureTable:
             return
         samples = clean_samples(new.where(F.col("seq") <= top))
         old = self.spark.read.parquet(f"{self.tails}/n={last}") if last >= 0 else None
-        features_after(old, samples).write.mode("overwrite").parquet(f"{self.rows}/refresh={last + 1}")
+        features_after(old, samples).select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(f"{self.rows}/refresh={last + 1}")
         series_tails(old, samples).write.mode("overwrite").parquet(f"{self.tails}/n={last + 1}")
         _finish(self.spark, self.log, last + 1, top + 1)
 

@@ -8,6 +8,8 @@ instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from portpulse.functions.traffic import congestion_status
 from portpulse.operators.cleaning import clean_samples
 from portpulse.operators.rates import rate_features
 from portpulse.operators.switches import valid_events
+from portpulse.streaming.features import on_features
 from portpulse.streaming.sources import trigger_options
 
 
@@ -107,38 +110,50 @@ def scored_rows(features: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def live_scoring(features: DataFrame, model: PipelineModel, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Score each new feature row and write it to the scored table once."""
-    return _parquet_sink(scored_rows(features, model), out, checkpoint, trigger)
+def _batch_folder(out: str) -> Callable[[DataFrame, int], None]:
+    """A writer that gives every batch a folder of its own under ``out``."""
+    return lambda rows, batch: rows.write.mode("overwrite").parquet(f"{out}/batch={batch}")
+
+
+def live_scoring(
+    raw: DataFrame, model: PipelineModel, out: str, checkpoint: str,
+    trigger: str | None = None, cursor: int = 0, skip_late: bool = False,
+) -> StreamingQuery:
+    """Score the feature rows from ``cursor`` on as their counters stream in, each
+    once, into the table ``out``; ``skip_late`` leaves out rows whose clock is
+    earlier than that of the row before them."""
+    write = _batch_folder(out)
+
+    def emit(features: DataFrame, batch: int) -> None:
+        write(scored_rows(features.where(~F.col("late")) if skip_late else features, model), batch)
 
+    return on_features(raw, checkpoint, emit, trigger, cursor)
 
-def congestion_alerts(features: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """One alert row per Congested interval."""
-    alerts = features.where(F.col("rx_rate") >= CONGESTED_FROM).select("seq", "ts", *SERIES, "rx_rate")
-    return _parquet_sink(alerts, out, checkpoint, trigger)
 
+def congestion_alerts(raw: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """One alert row per Congested interval, in the table ``out``."""
+    write = _batch_folder(out)
 
-def feature_sink(features: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Write streamed feature rows (with ``late``) to a table."""
-    return _parquet_sink(features, out, checkpoint, trigger)
+    def emit(features: DataFrame, batch: int) -> None:
+        write(features.where(F.col("rx_rate") >= CONGESTED_FROM).select("seq", "ts", *SERIES, "rx_rate"), batch)
 
+    return on_features(raw, checkpoint, emit, trigger)
 
-def status_counts(features: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+
+def feature_sink(raw: DataFrame, out: str, checkpoint: str, trigger: str | None = None, cursor: int = 0) -> StreamingQuery:
+    """Write the feature rows (with ``late``) of a counter stream to the table ``out``."""
+    return on_features(raw, checkpoint, _batch_folder(out), trigger, cursor)
+
+
+def status_counts(raw: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Running interval counts per switch and status: each batch's partial
     counts go to ``out/batch=<id>``; ``read_status_counts`` adds them up."""
+    write = _batch_folder(out)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("datapath", congestion_status("rx_rate").alias("status")).agg(
-            F.count(F.lit(1)).alias("intervals")
-        )
-        counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    def emit(features: DataFrame, batch: int) -> None:
+        write(features.groupBy("datapath", congestion_status("rx_rate").alias("status")).agg(F.count(F.lit(1)).alias("intervals")), batch)
 
-    return (
-        features.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(trigger))
-        .start()
-    )
+    return on_features(raw, checkpoint, emit, trigger)
 
 
 def read_status_counts(spark: SparkSession, out: str) -> DataFrame:

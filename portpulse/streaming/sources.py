@@ -18,24 +18,26 @@ from portpulse.sources.tables import COUNTER_LOG, PORT_REPLIES, SCHEMAS, SWITCH_
 POLL_TRIGGER = "5 seconds"
 
 
-def _stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+#: Files that one micro-batch takes in at most, so that a first batch over a long
+#: history stays of bounded size.
+MAX_FILES = 1000
 
 
-def counter_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
+def counter_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Raw counter-log rows (``seq`` and five text fields) as they land."""
     return _stream(spark, COUNTER_LOG, landing, max_files_per_trigger)
 
 
-def reply_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def reply_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Port-statistics replies as they land."""
     return _stream(spark, PORT_REPLIES, landing, max_files_per_trigger)
 
 
-def switch_event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def switch_event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Switch connect and disconnect events as they land."""
     return _stream(spark, SWITCH_EVENTS, landing, max_files_per_trigger)
 

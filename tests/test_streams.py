@@ -6,8 +6,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from portpulse.operators import cleaning, rates, switches
+from portpulse.plans import counters
 from portpulse.streaming import jobs
-from portpulse.streaming.features import FEATURE_SCHEMA, stream_features
+from portpulse.streaming.features import FEATURE_SCHEMA, first_missing
 from portpulse.streaming.sources import counter_stream, switch_event_stream
 from tests.fixtures import EDGE_LOG, log_frame
 
@@ -44,9 +45,9 @@ def test_stream_features_equal_batch_across_restart(spark, scratch):
         _land(raw.where((F.col("seq") >= lo) & (F.col("seq") < hi)), landing)
         if i == 1:
             continue
-        _drain(jobs.feature_sink(stream_features(counter_stream(spark, landing, 1)), out, ckpt, "available-now"))
+        _drain(jobs.feature_sink(counter_stream(spark, landing, 1), out, ckpt, "available-now"))
     _land(late, landing)
-    _drain(jobs.feature_sink(stream_features(counter_stream(spark, landing, 1)), out, ckpt, "available-now"))
+    _drain(jobs.feature_sink(counter_stream(spark, landing, 1), out, ckpt, "available-now"))
     got = spark.read.schema(FEATURE_SCHEMA).parquet(out)
     want = rates.rate_features(cleaning.clean_samples(raw.unionByName(late)), "arrival")
     cols = rates.FEATURE_COLUMNS
@@ -60,11 +61,38 @@ def test_stream_features_equal_batch_across_restart(spark, scratch):
 def test_stream_cursor_withholds_old_rows(spark, scratch):
     raw = log_frame(spark, EDGE_LOG)
     _land(raw, f"{scratch}/landing")
-    _drain(jobs.feature_sink(stream_features(counter_stream(spark, f"{scratch}/landing"), cursor=7), f"{scratch}/out", f"{scratch}/ckpt", "available-now"))
+    _drain(jobs.feature_sink(counter_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt", "available-now", cursor=7))
     got = sorted(r["seq"] for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [7, 8, 10, 11, 13, 14]
 
 
+def test_features_of_files_in_any_order_equal_the_batch(spark, sf001, scratch):
+    raw = counters.counter_log(spark, sf001)
+    want = counters.rate_features_by_arrival(spark, sf001)
+    top = raw.count()
+    # Ten files that each hold every tenth stretch of 50 rows, newest stretches first.
+    parts = [raw.where((F.floor(F.col("seq") / 50) % 10) == k) for k in (9, 3, 7, 0, 5, 1, 8, 2, 6, 4)]
+    for phase in (parts[:5], parts[5:]):
+        for part in phase:
+            _land(part, f"{scratch}/landing")
+        _drain(jobs.feature_sink(counter_stream(spark, f"{scratch}/landing", 3), f"{scratch}/out", f"{scratch}/ckpt", "available-now"))
+    got = spark.read.schema(FEATURE_SCHEMA).parquet(f"{scratch}/out").select(*rates.FEATURE_COLUMNS)
+    assert got.count() == want.count() > top / 2
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_first_missing_position(spark):
+    def rows(*ranges):
+        return spark.createDataFrame([(k,) for lo, hi in ranges for k in range(lo, hi)], "seq long")
+
+    assert first_missing(rows((0, 10), (3, 5)), 0) == 10
+    assert first_missing(rows((1, 10)), 0) == 0
+    assert first_missing(rows((0, 70_000), (70_001, 70_010)), 0) == 70_000
+    assert first_missing(rows((65_000, 65_536), (131_072, 131_080)), 65_000) == 65_536
+    assert first_missing(rows((5, 65_540)), 5) == 65_540
+    assert first_missing(rows(), 7) == 7
+
+
 def test_live_switches_stream(spark, scratch):
     # Made-up connect and disconnect events: 1 MAIN, 2 MAIN, 3 DEAD, 1 DEAD, 2 DEAD, 1 MAIN.
     import datetime as dt
