@@ -14,6 +14,7 @@ from portpulse.constants import MGMT_PORT
 from portpulse.functions.parsing import clock_to_ts
 from portpulse.functions.traffic import congestion_status, from_log, to_log
 from portpulse.operators import cleaning, rates
+from portpulse.operators.dating import dated_samples
 from portpulse.plans import duck
 from portpulse.session import new_run_dir
 from portpulse.sources.tables import PORT_STATS, read_table
@@ -110,6 +111,27 @@ def read_port_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 COUNTER_LOG_INGEST_SQL = f"WITH {duck.TYPED},\n{duck.CLEAN}\nSELECT * FROM clean"
 
 
+def counter_log_dating(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, first_date: str = "1970-01-01"
+) -> DataFrame:
+    """Write the log's clean samples, with full timestamps, as a canonical
+    ``port_stats`` table under ``out_dir``, and return it. Its rows sort in true
+    time order over any number of days."""
+    out = out_dir or new_run_dir(spark, "dated-log")
+    dated_samples(samples(spark, tables_dir), first_date).write.parquet(f"{out}/port_stats")
+    return read_port_stats(spark, out)
+
+
+COUNTER_LOG_DATING_SQL = f"""
+WITH {duck.TYPED},
+{duck.CLEAN},
+apart AS (SELECT *, epoch(ts) - lag(epoch(ts)) OVER (ORDER BY seq) AS s FROM clean),
+steps AS (SELECT *, CASE WHEN s < -43200 THEN 1 WHEN s > 43200 THEN -1 ELSE 0 END AS step FROM apart)
+SELECT seq, ts + to_days(CAST(sum(step) OVER (ORDER BY seq) AS INTEGER)) AS ts, datapath, port, rx_bytes, tx_bytes
+FROM steps
+"""
+
+
 # ---------------------------------------------------------------- rates
 
 

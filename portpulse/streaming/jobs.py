@@ -20,7 +20,8 @@ from portpulse.functions.traffic import congestion_status
 from portpulse.operators.cleaning import clean_samples
 from portpulse.operators.rates import rate_features
 from portpulse.operators.switches import valid_events
-from portpulse.streaming.features import on_features
+from portpulse.sinks.upsert import latest_by_key
+from portpulse.streaming.features import LogOrder, on_features
 from portpulse.streaming.sources import trigger_options
 
 
@@ -213,6 +214,53 @@ def read_live_switches(spark: SparkSession, out: str) -> DataFrame:
     return snapshots.where((F.col("batch") == newest) & F.col("live")).drop("batch", "live")
 
 
+def network_status(
+    counters: DataFrame, events: DataFrame, out: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Keep one table of the newest state of every port and every switch, from the
+    counter stream and the stream of connect and disconnect events.
+
+    Both streams feed one checkpointed query. Each batch merges its rows into the
+    table by key: a port's row is its newest feature row, a switch's row (no port)
+    its newest event. The larger ``seq`` wins, so the table does not depend on how
+    the streams interleave. ``read_network_status`` shows the connected ports."""
+    order = LogOrder(counters.sparkSession, f"{checkpoint.rstrip('/')}/log-order")
+    both = counters.select(F.struct("*").alias("counter")).unionByName(
+        events.select(F.struct("*").alias("event")), allowMissingColumns=True
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest_events = valid_events(batch.where("event is not null").select("event.*")).select(
+            "datapath", F.lit(None).cast("bigint").alias("port"), "seq", "state", "ts"
+        )
+
+        def merge(features: DataFrame, _: int) -> None:
+            ports = features.select(*SERIES, "seq", "rx_rate", "tx_rate")
+            rows = ports.unionByName(newest_events, allowMissingColumns=True)
+            if batch_id:
+                rows = rows.unionByName(batch.sparkSession.read.schema(rows.schema).parquet(f"{out}/batch={batch_id - 1}"))
+            latest_by_key(rows, SERIES, "seq").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+        order.release(batch.where("counter is not null").select("counter.*"), batch_id, merge)
+
+    return (
+        both.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(trigger))
+        .start()
+    )
+
+
+def read_network_status(spark: SparkSession, out: str) -> DataFrame:
+    """The newest traffic and status of each port whose switch is connected now."""
+    table = spark.read.parquet(out)
+    newest = table.agg(F.max("batch")).first()[0]
+    now = table.where(F.col("batch") == newest)
+    live = now.where("port is null and state = 'MAIN'").select("datapath", F.col("ts").alias("connected_at"))
+    ports = now.where("port is not null").join(live, "datapath")
+    return ports.select(*SERIES, "seq", "rx_rate", "tx_rate", congestion_status("rx_rate").alias("status"), "connected_at")
+
+
 def late_replay(raw: DataFrame, history: str, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Score late rows where their clock places them, as the batch job would.
 

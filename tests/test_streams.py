@@ -111,6 +111,34 @@ def test_live_switches_stream(spark, scratch):
     assert [tuple(r)[0] for r in switches.live_switches(events).collect()] == [1]
 
 
+def test_network_status_however_the_streams_interleave(spark, scratch):
+    import datetime as dt
+
+    # Made-up events: switch 1 reconnects, switch 2 ends disconnected, switch 3 has no traffic rows.
+    states = [(1, "MAIN"), (2, "MAIN"), (3, "MAIN"), (1, "DEAD"), (2, "DEAD"), (1, "MAIN")]
+    events = spark.createDataFrame(
+        [(i, dt.datetime(2027, 1, 1, 0, i), dp, st) for i, (dp, st) in enumerate(states)],
+        "seq long, ts timestamp_ntz, datapath long, state string",
+    )
+    raw = log_frame(spark, EDGE_LOG)
+    early, late = (raw.where("seq < 9"), "log"), (raw.where("seq >= 9"), "log")
+    first, last = (events.where("seq < 4"), "events"), (events.where("seq >= 4"), "events")
+    for n, deliveries in enumerate([[[early, first], [late, last]], [[last, late], [first, early]]]):
+        root = f"{scratch}/{n}"
+        first_log, first_events = log_frame(spark, ""), events.limit(0)
+        _land(first_log, f"{root}/log")
+        _land(first_events, f"{root}/events")
+        for phase in deliveries:
+            for rows, name in phase:
+                _land(rows, f"{root}/{name}")
+            _drain(jobs.network_status(
+                counter_stream(spark, f"{root}/log", 1), switch_event_stream(spark, f"{root}/events", 1),
+                f"{root}/out", f"{root}/ckpt", "available-now",
+            ))
+        got = [tuple(r) for r in jobs.read_network_status(spark, f"{root}/out").collect()]
+        assert got == [(1, 1, 11, 700, 20, "Normal", dt.datetime(2027, 1, 1, 0, 5))]
+
+
 def test_reply_ingest_stream_each_reply_once(spark, scratch):
     import datetime as dt
 
