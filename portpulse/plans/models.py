@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 
 from portpulse.constants import LOG_FEATURES, SCALED_FEATURES
 from portpulse.models import compare
+from portpulse.models.forecast import run_forecast
 from portpulse.models.linear import LeastSquares
 from portpulse.models.preprocess import Standardizer, split_flag
+from portpulse.models.refit import refit
 from portpulse.models.snapshot import train_snapshot
 from portpulse.plans import duck
 from portpulse.plans.counters import (
@@ -183,6 +185,19 @@ def snapshot_train(spark: SparkSession, tables_dir: str, model_dir: str | None =
     return summary
 
 
+def live_model_refit(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Refit the live model on newer history, keep the one that predicts the
+    newest rows better, and save it for live scoring under ``model_dir``."""
+    return refit(spark, rate_features_by_arrival(spark, tables_dir), model_dir or new_run_dir(spark, "refit-model"))
+
+
+def congestion_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast each port's next interval for the later part of its series, with a
+    model of the earlier part. The model and its error, beside that of
+    forecasting no change, are saved under ``out_dir``."""
+    return run_forecast(spark, rate_features_by_arrival(spark, tables_dir), out_dir or new_run_dir(spark, "forecast"))
+
+
 def load_snapshot(path: str) -> PipelineModel:
     """The live pipeline saved by ``snapshot_train``."""
     return PipelineModel.load(f"{path}/model")
