@@ -5,8 +5,8 @@ vectors of (bytes, tokens, rows): the largest first, each into the shard whose
 residual capacity has the highest dot product with it. What is packed is a
 bounded number of bundles, whatever the number of groups: small groups are
 hashed into ``BUNDLES`` bundles, and a group above a bundle's fair share, of
-which there can be only a few thousand, is a bundle of its own. A group larger than
-half a shard is split over several bundles, as no shard could take it whole.
+which there can be only a few thousand, is a bundle of its own. Only a group larger
+than a shard's fair share is split over several bundles, as no shard can take it whole.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         return rows.select("doc_id", "size", "tokens", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     groups = rows.groupBy("text_hash").agg(F.sum("size").alias("s"), F.sum("tokens").alias("t"), F.count(F.lit(1)).alias("n"))
     share = F.greatest(F.col("s") / total.size, F.col("t") / total.tokens, F.col("n") / total.rows)
-    large = groups.where(share > 1 / BUNDLES).select("text_hash", F.when(share > 0.5 / shards, F.ceil(share * shards * 64)).otherwise(1).cast("int").alias("parts"))
+    large = groups.where(share > 1 / BUNDLES).select("text_hash", F.when(share > 1 / shards, F.ceil(share * shards * 64)).otherwise(1).cast("int").alias("parts"))
     # At most 3 x BUNDLES groups can be above 1 / BUNDLES of one of three totals.
     bundle = F.when(F.col("parts").isNull(), F.struct(F.pmod("text_hash", F.lit(BUNDLES)).alias("b"), F.lit(-1).alias("part"))).otherwise(
         F.struct(F.col("text_hash").alias("b"), F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"))
