@@ -73,6 +73,10 @@ SYLLABLES = {
 }
 
 
+#: Attempts to draw a surrogate as long as its identity; later ones add a character each.
+SAME_LENGTH = 4
+
+
 def _kind(mention: Column) -> Column:
     kind = F.lit("name")
     for name in ("card", "phone", "ip", "email"):
@@ -116,9 +120,18 @@ def _surrogate(kind: Column, who: Column, attempt: Column, key: str) -> Column:
         new = F.transform(F.split(local, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(numbers, 20 - i % 16, F.lit(1))).when(c.rlike(r"\p{L}"), F.substr(drawn, i % 64 + 1, F.lit(1))).otherwise(c))
         return F.array_join(new, "")
 
+    # Every further attempt makes the space of surrogates larger, so the search ends
+    # even where the identities fill their own format.
+    longer = F.greatest(attempt - SAME_LENGTH, F.lit(0))
+
     def digits(keep: Column) -> Column:
         n = F.length(who) - keep
-        return F.concat(F.substr(who, F.lit(1), keep), F.substr(F.lpad(_number(digest).cast("string"), 20, "0"), 21 - n, n))
+        more = F.substr(F.lpad(_number(digest, 1).cast("string"), 20, "0"), F.lit(3), longer)
+        return F.concat(F.substr(who, F.lit(1), keep), F.substr(F.lpad(_number(digest).cast("string"), 20, "0"), 21 - n, n), more)
+
+    def syllables(script: str) -> Column:
+        """As many more syllables of the digest as the attempts have grown by."""
+        return F.array_join(F.slice(F.array(*(_pick(SYLLABLES[script], digest, k) for k in range(7, 23))), F.lit(1), F.least(longer, F.lit(16))), "")
 
     def name(script: str) -> Column:
         given = F.when(who.startswith("f"), _pick(GIVEN["f", script], digest, 1)).otherwise(_pick(GIVEN["m", script], digest, 1))
@@ -126,12 +139,12 @@ def _surrogate(kind: Column, who: Column, attempt: Column, key: str) -> Column:
         more = F.when(attempt > 3, F.concat(*(_pick(SYLLABLES[script], digest, k) for k in range(2, 5)))).otherwise("")
         alone = F.size(F.split(who, " ")) == 2
         again = F.when(alone & (attempt > 0), _pick(SYLLABLES[script], digest, 6)).otherwise("")
-        return F.concat(F.when(alone, "").otherwise(F.concat(given, more, F.lit(" "))), F.initcap(F.concat(surname, again)))
+        return F.concat(F.when(alone, "").otherwise(F.concat(given, more, F.lit(" "))), F.initcap(F.concat(surname, again, syllables(script))))
 
     octets = F.concat_ws(".", (240 + _number(digest) % 16).cast("int").cast("string"), *((_number(digest, k) % 256).cast("int").cast("string") for k in (1, 2, 3)))
     return (
         F.when(kind == "email", F.concat(letters(F.split(who, "@")[0]), F.lit("@"), F.translate(F.substring(digest, 40, 8), "0123456789", "ghijklmnop"), F.lit(".example")))
-        .when(kind == "ip", octets)
+        .when(kind == "ip", F.concat(octets, F.when(longer > 0, F.concat(F.lit("."), F.substr(F.lpad(_number(digest, 1).cast("string"), 20, "0"), F.lit(3), longer))).otherwise("")))
         .when(kind == "card", digits(F.lit(1)))
         .when(kind == "phone", digits(F.greatest(F.length(who) - 10, F.lit(0))))
         .when(who.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
@@ -145,7 +158,8 @@ def _styled(mention: Column, kind: Column, new: Column) -> Column:
         def before(i: Column) -> Column:
             return F.length(F.regexp_replace(F.substr(mention, F.lit(1), i), r"\D", ""))
 
-        return F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(numbers, before(i) + 1, F.lit(1))).otherwise(c)), "")
+        same = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(numbers, before(i) + 1, F.lit(1))).otherwise(c)), "")
+        return F.concat(same, F.substr(numbers, before(F.length(mention)) + 1, F.length(numbers)))
 
     title = F.regexp_extract(mention, rf"^(?:{TITLE})*", 0)
     plain = F.when(kind.isin("phone", "card"), woven(new)).when(kind == "name", F.concat(title, new)).otherwise(new)
@@ -175,7 +189,10 @@ def _repeats_replaced(text: Column, parts: Column, pattern: Column) -> Column:
 
 def surrogate_table(identities: DataFrame, key: str) -> DataFrame:
     """``kind, who, surrogate`` for distinct ``kind, who``, no surrogate twice
-    within a kind and none equal to an identity of the table."""
+    within a kind and none equal to an identity of the table.
+
+    Surrogates grow longer than what they stand for only where so many identities
+    of a format are taken that few draws are free."""
     settled = None
     open_ = identities.withColumn("attempt", F.lit(0))
     while True:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,9 @@ def piece_model() -> PieceModel:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates are drawn with, from the session's settings."""
-    return spark.conf.get("spark.portpulse.surrogateKey", "unset")
+    """The secret that surrogates are drawn with: the session's setting, which makes
+    runs repeatable, or else a new random one."""
+    return spark.conf.get("spark.portpulse.surrogateKey", None) or secrets.token_hex(32)
 
 
 def encoded_pieces(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from portpulse.llm import suffixes
 from portpulse.llm.components import components
@@ -22,7 +23,7 @@ from portpulse.llm.language import ByteContexts, identify_language, train_langua
 from portpulse.llm.licences import TEMPLATES, find_licences
 from portpulse.llm.neighbours import nearest
 from portpulse.llm.pieces import PieceModel, decode_documents, encode_documents
-from portpulse.llm.pii import GIVEN, replace_personal_data
+from portpulse.llm.pii import GIVEN, _styled, replace_personal_data, surrogate_table
 from portpulse.llm.secret_scan import find_secrets, labelled_findings, train_secret_model
 from portpulse.llm.sharding import shard_documents
 
@@ -164,6 +165,19 @@ def test_surrogates_are_consistent_distinct_and_in_format(spark, empty):
     assert replace_personal_data(empty, "key").count() == 0
 
 
+def test_surrogates_are_found_where_real_numbers_fill_the_format(spark):
+    # Invented numbers: 60,000 of the 100,000 with five digits, and 5,000 people of one surname.
+    numbers = spark.range(60_000).selectExpr("'phone' AS kind", "lpad(string(id), 5, '1') AS who").distinct()
+    people = spark.range(5_000).selectExpr("'name' AS kind", "concat('m x', id, ' lee') AS who")
+    for identities in (numbers, people):
+        got = surrogate_table(identities, "key").cache()
+        n = identities.count()
+        assert got.count() == n == got.select(F.lower("surrogate")).distinct().count()
+        assert got.join(identities.select(F.col("who").alias("surrogate")), "surrogate", "left_semi").isEmpty()
+    row = spark.createDataFrame([("+123-45", "1234567")], "mention string, new string")
+    assert row.select(_styled(F.col("mention"), F.lit("phone"), F.col("new"))).first()[0] == "+123-4567"
+
+
 def test_names_are_replaced_wherever_a_document_repeats_them(spark):
     # Invented people.
     rows = [
@@ -299,6 +313,16 @@ def test_shards_are_balanced_gapless_and_keep_copies_together(spark, empty):
     assert shard_documents(empty, 8).count() == 0
 
 
+def test_equal_texts_that_fit_in_a_shard_stay_together(spark):
+    def places(copies):
+        rows = [(k, "same text" if k < copies else f"text {k}") for k in range(4000)]
+        dealt = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4)
+        assert dealt.groupBy("shard").count().where("count not between 950 and 1050").isEmpty()
+        return dealt.where(F.col("doc_id") < copies).select("shard").distinct().count()
+
+    assert places(700) == places(990) == 1 and places(1500) > 1
+
+
 def test_nearest_vectors_reach_nine_tenths_of_the_true_ones(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)
