@@ -203,6 +203,50 @@ def rate_features(samples: DataFrame, order: str | SeriesOrder = "clock") -> Dat
     return public(_features(samples, _order(order)), FEATURE_COLUMNS)
 
 
+def cleaning_counts(typed: DataFrame, mgmt_port: int, order: str | SeriesOrder = "clock") -> DataFrame:
+    """How many typed rows each cleaning rule removes, and the feature rows left.
+
+    One row, from one pass over the log. Rows that fail a check are counted before
+    the shuffle; the others become runs. A series loses its first sample and its
+    first surviving interval, so its counts follow from how many of its intervals
+    survive, and only the runs' ends have to meet.
+    """
+    o = _order(order)
+    mgmt = F.coalesce(F.col("port") == mgmt_port, F.lit(False))
+    complete = F.lit(True)
+    for c in SAMPLE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    flagged = typed.withColumns({"__mgmt": mgmt, "__good": ~mgmt & complete})
+    good = F.col("__good")
+    keys = [F.when(good, F.col(c)).alias(c) for c in SERIES]
+    runs = flagged.groupBy(*keys, F.when(good, o.bucket).alias(_BUCKET)).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("__mgmt").alias("mgmt"),
+        F.sort_array(F.collect_list(F.when(good, F.struct(*o.columns, "rx_bytes", "tx_bytes")))).alias("run"),
+    )
+    run = F.col("run")
+    inner = F.transform(F.slice(run, 2, F.size(run)), lambda sample, i: _difference(sample, run[i]))
+    ends = runs.select(
+        *SERIES, _BUCKET, "rows", "mgmt", F.size("run").alias("samples"), F.size(F.filter(inner, _survives)).alias("inner"),
+        F.get(run, F.lit(0)).alias("first"), F.try_element_at(run, F.lit(-1)).alias("last"),
+    )
+    entry = _difference(F.col("first"), F.lag("last").over(Window.partitionBy(*SERIES).orderBy(_BUCKET)))
+    surviving = F.col("inner") + F.when(_survives(entry), 1).otherwise(0)
+    series = ends.withColumn("surviving", surviving).groupBy(*SERIES).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "mgmt", "samples", "surviving")]
+    )
+    firsts, warmups = F.count_if(F.col("samples") > 0), F.count_if(F.col("surviving") > 0)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    return series.agg(
+        total("rows").alias("raw_rows"), total("mgmt").alias("mgmt_rows"),
+        (total("rows") - total("mgmt") - total("samples")).alias("incomplete_rows"),
+        firsts.alias("first_sample_rows"), (total("samples") - firsts - total("surviving")).alias("negative_rows"),
+        warmups.alias("warmup_rows"), (total("surviving") - warmups).alias("feature_rows"),
+    )
+
+
 def features_after(tails: DataFrame | None, samples: DataFrame) -> DataFrame:
     """Rate features and ``late``, in arrival order, of samples that all arrived
     after those that ``tails`` sums up. Equal to the rows that the whole history

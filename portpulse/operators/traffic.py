@@ -15,7 +15,7 @@ from portpulse.constants import CONGESTED_FROM, SERIES
 from portpulse.functions.traffic import congestion_status, to_log
 from portpulse.models.evaluate import r2_expr
 from portpulse.operators.rates import SeriesOrder, _order
-from portpulse.operators.series import fill_forward_in_series, previous_in_series
+from portpulse.operators.series import previous_in_series
 
 _BUCKET = "__bucket"
 
@@ -133,19 +133,22 @@ def status_transitions(features: DataFrame, order: str | SeriesOrder = "clock")
 def congestion_episodes(features: DataFrame, order: str | SeriesOrder = "clock") -> DataFrame:
     """Maximal runs of consecutive Congested intervals of each port."""
     o = _order(order)
-    s = features.select(
-        "seq", "ts", *SERIES, "rx_rate", (F.col("rx_rate") >= CONGESTED_FROM).alias("__hot")
+    part = [*SERIES, _BUCKET]
+    rows = features.select(
+        "seq", "ts", *SERIES, "rx_rate", (F.col("rx_rate") < CONGESTED_FROM).cast("long").alias("__calm")
     ).withColumn(_BUCKET, o.bucket)
-    prev = previous_in_series(s, SERIES, _BUCKET, o.columns, ["__hot"], prefix="__p")
-    starts = prev.withColumn(
-        "__start", F.when(F.col("__hot") & ~F.coalesce(F.col("__p__hot"), F.lit(False)), F.col("seq"))
-    )
-    runs = fill_forward_in_series(starts, SERIES, _BUCKET, o.columns, "__start", "start_seq")
+    # Congested intervals belong together if equally many others came before them
+    # in their series: counted inside a bucket, plus all of the buckets before it.
+    inside = F.sum("__calm").over(Window.partitionBy(*part).orderBy(*o.columns))
+    earlier = Window.partitionBy(*SERIES).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    calm = rows.groupBy(*part).agg(F.sum("__calm").alias("__n"))
+    before = calm.select(*part, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    runs = rows.withColumn("__inside", inside).where("__calm = 0").join(before, part, "left")
     order_key = F.struct(*[F.col(c) for c in o.columns])
     return (
-        runs.where(F.col("__hot"))
-        .groupBy(*SERIES, "start_seq")
+        runs.groupBy(*SERIES, (F.col("__inside") + F.col("__before")).alias("__episode"))
         .agg(
+            F.min_by("seq", order_key).alias("start_seq"),
             F.max_by("seq", order_key).alias("end_seq"),
             F.count(F.lit(1)).alias("intervals"),
             F.sum("rx_rate").alias("rx_total"),

@@ -355,32 +355,8 @@ PREVIEW_HEAD_SQL = "SELECT * FROM counter_log ORDER BY seq LIMIT 5"
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many raw rows each cleaning rule removed, and the feature rows left."""
-    raw = counter_log(spark, tables_dir)
-    good, bad = cleaning.ingest_counter_log(raw)
-    order = series_order(spark, tables_dir)
-    deltas = rates.counter_deltas(good, order)
-    fate_delta = (
-        F.when(F.col("rx_rate").isNull() | F.col("tx_rate").isNull(), F.lit("first_sample_rows"))
-        .when((F.col("rx_rate") < 0) | (F.col("tx_rate") < 0), F.lit("negative_rows"))
-    )
-    dropped = deltas.select(fate_delta.alias("fate")).where(F.col("fate").isNotNull())
-    lagged = rates.lag_features(rates.drop_counter_resets(rates.drop_first_sample(deltas)), order)
-    kept = lagged.select(
-        F.when(F.col("rx_rate_lag1").isNull() | F.col("tx_rate_lag1").isNull(), F.lit("warmup_rows"))
-        .otherwise(F.lit("feature_rows"))
-        .alias("fate")
-    )
-    at_ingest = raw.select(
-        F.when(cleaning.is_mgmt_port("port"), F.lit("mgmt_rows")).otherwise(F.lit("raw_only")).alias("fate")
-    )
-    incomplete = bad.select(F.lit("incomplete_rows").alias("fate"))
-    fates = at_ingest.unionByName(incomplete).unionByName(dropped).unionByName(kept)
-    kinds = ["mgmt_rows", "incomplete_rows", "first_sample_rows", "negative_rows", "warmup_rows", "feature_rows"]
-    counts = fates.groupBy().agg(
-        F.count(F.when(F.col("fate").isin("mgmt_rows", "raw_only"), 1)).alias("raw_rows"),
-        *[F.count(F.when(F.col("fate") == k, 1)).alias(k) for k in kinds],
-    )
-    return counts.select(*[F.col(c).cast("bigint") for c in ["raw_rows", *kinds]])
+    typed = cleaning.typed_samples(counter_log(spark, tables_dir))
+    return rates.cleaning_counts(typed, MGMT_PORT, series_order(spark, tables_dir))
 
 
 CLEANING_AUDIT_SQL = f"""
