@@ -148,7 +148,7 @@ def _summaries(runs: DataFrame, tails: DataFrame | None) -> DataFrame:
     ``before`` is the sample before the run, ``rates_before`` the rates of the
     last surviving interval before it; ``last`` and ``rates`` are the same as of
     the run's end (``rates`` is NULL if no interval of the run survived). The
-    tails of an earlier log stand as one more run before all others."""
+    tails of earlier samples stand as one more run, whose NULL bucket sorts first."""
     run = F.col("run")
     inner = F.transform(F.slice(run, 2, F.size(run)), lambda sample, i: _difference(sample, run[i]))
     parts = runs.select(
@@ -158,7 +158,7 @@ def _summaries(runs: DataFrame, tails: DataFrame | None) -> DataFrame:
     if tails is not None:
         sample, nothing = parts.schema["last"].dataType, F.lit(None)
         parts = parts.unionByName(tails.select(
-            *SERIES, F.lit(-1).cast("long").alias(_BUCKET), nothing.cast(sample).alias("first"),
+            *SERIES, nothing.cast(parts.schema[_BUCKET].dataType).alias(_BUCKET), nothing.cast(sample).alias("first"),
             F.struct(*sample.names).cast(sample).alias("last"),
             F.when(F.col("rx_rate").isNotNull(), F.struct("rx_rate", "tx_rate")).alias("inner"),
         ))
@@ -247,20 +247,20 @@ def cleaning_counts(typed: DataFrame, mgmt_port: int, order: str | SeriesOrder =
     )
 
 
-def features_after(tails: DataFrame | None, samples: DataFrame) -> DataFrame:
-    """Rate features and ``late``, in arrival order, of samples that all arrived
-    after those that ``tails`` sums up. Equal to the rows that the whole history
-    gives; ``late`` marks a clock earlier than that of the sample before."""
-    return _features(samples, SeriesOrder.arrival(), tails)
+def features_after(tails: DataFrame | None, samples: DataFrame, order: str | SeriesOrder = "arrival") -> DataFrame:
+    """Rate features and ``late`` of samples that all come after those that
+    ``tails`` sums up, in the order of their series. Equal to the rows that the
+    whole history gives; ``late`` marks a clock earlier than that of the sample before."""
+    return _features(samples, _order(order), tails)
 
 
-def series_tails(tails: DataFrame | None, samples: DataFrame) -> DataFrame:
+def series_tails(tails: DataFrame | None, samples: DataFrame, order: str | SeriesOrder = "arrival") -> DataFrame:
     """What later samples need of each series: its last sample, with the rates
     of its last surviving interval (NULL if it has none yet)."""
-    parts = _summaries(_runs(samples, SeriesOrder.arrival()), tails)
-    last = parts.groupBy(*SERIES).agg(
-        F.max_by("last", _BUCKET).alias("last"),
-        F.max_by("rates", F.when(F.col("rates").isNotNull(), F.col(_BUCKET))).alias("rates"),
+    o = _order(order)
+    # A sample's first fields are the order, so the greatest is the last one.
+    last = _summaries(_runs(samples, o), tails).groupBy(*SERIES).agg(
+        F.max("last").alias("last"), F.max_by("rates", F.when(F.col("rates").isNotNull(), F.col("last"))).alias("rates")
     )
     return last.select("last.*", *SERIES, "rates.*").select(*DELTA_COLUMNS)
 

@@ -114,7 +114,12 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_and_predict(spark: SparkSession, tables_dir: str, estimator) -> DataFrame:
-    rows = split_flag(scaled_rows(spark, tables_dir))
+    # The scaler, the fit and the predictions read one stored table, so the
+    # feature pipeline runs once.
+    path = new_run_dir(spark, "model-rows")
+    _log_rows(spark, tables_dir).write.parquet(path)
+    logs = spark.read.parquet(path)
+    rows = split_flag(Standardizer(LOG_FEATURES, SCALED_FEATURES).fit(logs).transform(logs))
     train = rows.where(~F.col("is_test")).persist()
     try:
         model = estimator.fit(train)

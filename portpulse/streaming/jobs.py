@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from portpulse.constants import CONGESTED_FROM, SERIES
 from portpulse.functions.traffic import congestion_status
 from portpulse.operators.cleaning import clean_samples
-from portpulse.operators.rates import rate_features
+from portpulse.operators.rates import FEATURE_COLUMNS, features_after, series_tails
 from portpulse.operators.switches import valid_events
 from portpulse.sinks.upsert import latest_by_key
-from portpulse.streaming.features import LogOrder, on_features
+from portpulse.streaming.features import TAIL_SCHEMA, LogOrder, on_features
 from portpulse.streaming.sources import trigger_options
 
 
@@ -264,22 +264,27 @@ def read_network_status(spark: SparkSession, out: str) -> DataFrame:
 def late_replay(raw: DataFrame, history: str, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Score late rows where their clock places them, as the batch job would.
 
-    Each batch is kept under ``history/batch=<id>``; the series it touches are
-    rebuilt from all history in clock order, and only the batch's own rows
-    are written (to ``out/batch=<id>``) with their status. Earlier output is
-    never changed, so a late row gets rates against its clock-sorted
-    predecessors while rows already emitted keep the values they had."""
+    Samples that are newer by clock than all before them continue from one stored
+    row per series. Only series with a late sample in the batch are rebuilt from
+    their history, kept under ``history/batch=<id>``. Either way just the batch's
+    own rows are written (to ``out/batch=<id>``) with their status: rows already
+    emitted keep the values they had."""
+    kept = f"{checkpoint.rstrip('/')}/clock-order"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
-        past = spark.read.parquet(history).where(F.col("batch") <= batch_id).drop("batch")
-        mine = spark.read.schema(batch.schema).parquet(f"{history}/batch={batch_id}")
-        touched = clean_samples(mine).select(*SERIES).distinct()
-        related = clean_samples(past).join(touched, list(SERIES), "left_semi")
-        feats = rate_features(related, "clock")
-        new = feats.join(mine.select("seq"), "seq", "left_semi").withColumn("status", congestion_status("rx_rate"))
-        new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        samples = clean_samples(spark.read.schema(batch.schema).parquet(f"{history}/batch={batch_id}")).persist()
+        try:
+            tails = spark.read.schema(TAIL_SCHEMA).parquet(f"{kept}/batch={batch_id - 1}") if batch_id else None
+            features, new_tails = _continued_by_clock(samples, tails, lambda: clean_samples(
+                spark.read.parquet(history).where(F.col("batch") <= batch_id).drop("batch")
+            ))
+            scored = features.withColumns({"status": congestion_status("rx_rate"), "batch_id": F.lit(batch_id).cast("bigint")})
+            scored.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+            new_tails.write.mode("overwrite").parquet(f"{kept}/batch={batch_id}")
+        finally:
+            samples.unpersist()
 
     return (
         raw.writeStream.foreachBatch(write)
@@ -287,3 +292,26 @@ def late_replay(raw: DataFrame, history: str, out: str, checkpoint: str, trigger
         .trigger(**trigger_options(trigger))
         .start()
     )
+
+
+def _continued_by_clock(
+    samples: DataFrame, tails: DataFrame | None, history: Callable[[], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Features of a batch's samples in clock order, and the tails after it.
+    ``history`` is read only if a sample comes before the last one of its series."""
+
+    def after(before: DataFrame | None, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return features_after(before, rows, "clock").select(*FEATURE_COLUMNS), series_tails(before, rows, "clock")
+
+    if tails is None:
+        return after(None, samples)
+    ends = tails.select(*SERIES, F.struct("ts", "seq").alias("end"))
+    late = samples.join(ends, SERIES).where(F.struct("ts", "seq") < F.col("end")).select(*SERIES).distinct().persist()
+    try:
+        if late.isEmpty():
+            return after(tails, samples)
+    finally:
+        late.unpersist()
+    features, new_tails = after(tails.join(late, SERIES, "left_anti"), samples.join(late, SERIES, "left_anti"))
+    again, late_tails = after(None, history().join(late, SERIES, "left_semi"))
+    return features.unionByName(again.join(samples.select("seq"), "seq", "left_semi")), new_tails.unionByName(late_tails)

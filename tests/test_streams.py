@@ -191,6 +191,22 @@ def test_table_ingest_rerun_adds_nothing(spark, sf001, scratch):
     assert again.select("seq").distinct().count() == first
 
 
+def test_history_is_read_only_for_late_samples(spark):
+    samples = cleaning.clean_samples(log_frame(spark, EDGE_LOG))
+    first, rest = samples.where("seq < 8"), samples.where("seq >= 8")
+
+    def unread():
+        raise AssertionError("history was read")
+
+    _, tails = jobs._continued_by_clock(first, None, unread)
+    got, tails = jobs._continued_by_clock(rest, tails, unread)
+    want = rates.rate_features(samples, "clock").where("seq >= 8")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    late = cleaning.clean_samples(log_frame(spark, "10:00:12,1,1,700000,800", first_seq=17))
+    got, _ = jobs._continued_by_clock(late, tails, lambda: samples.unionByName(late))
+    assert [(r["seq"], r["rx_rate"]) for r in got.collect()] == [(17, 198001)]
+
+
 def test_late_replay_matches_recomputing_each_batch(spark, scratch):
     raw = log_frame(spark, EDGE_LOG)
     late = log_frame(spark, "10:00:12,1,1,700000,800", first_seq=17)
