@@ -50,6 +50,12 @@ def clock_to_ts(c: Column | str) -> Column:
     return F.when(valid_clock(c), F.concat(F.lit("1970-01-01 "), c).try_cast("timestamp_ntz"))
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """A time without zone as microseconds since 1970."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", start, F.col(ts) if isinstance(ts, str) else ts)
+
+
 def clock_text(ts: Column | str) -> Column:
     """A timestamp's time of day as two-digit 24-hour ``HH:mm:ss`` text,
     fractions of a second dropped."""

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from portpulse.constants import LOG_FEATURES, SCALED_FEATURES
 from portpulse.models import compare
+from portpulse.models.evaluate import status_quality
 from portpulse.models.forecast import run_forecast
 from portpulse.models.linear import LeastSquares
 from portpulse.models.preprocess import Standardizer, split_flag
@@ -182,6 +183,17 @@ def per_switch_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(per_switch.schema).parquet(out)
 
 
+def status_prediction_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each model tells Normal, High and Congested test rows apart."""
+    _, pred = compare.compare_models(spark, _log_rows(spark, tables_dir), keep_predictions=True)
+    try:
+        quality, out = status_quality(pred), new_run_dir(spark, "status-quality")
+        quality.write.parquet(out)
+    finally:
+        pred.unpersist()
+    return spark.read.schema(quality.schema).parquet(out)
+
+
 def snapshot_train(spark: SparkSession, tables_dir: str, model_dir: str | None = None, cursor: int | None = None) -> DataFrame:
     """Fit the live scaler and SVR on all history before ``cursor`` and save
     them with the cursor; report in-sample errors."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portpulse.constants import MGMT_PORT
-from portpulse.operators import rates, runs, switches
+from portpulse.operators import rates, runs, switches, throughput
 from portpulse.plans import duck
 from portpulse.session import new_run_dir
 from portpulse.sinks import results as results_sink
@@ -225,6 +225,31 @@ FROM features GROUP BY ALL
 """
 
 
+def port_p95_throughput(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each port's 95th percentile throughput, the usual measure for sizing and
+    billing links, from a table of five-minute rates written to ``out_dir``."""
+    out = out_dir or new_run_dir(spark, "throughput")
+    good, _ = replies.ingest_replies(_replies(spark, tables_dir))
+    slots = throughput.slot_throughput(replies.complete_samples(good))
+    slots.write.mode("append").parquet(out)
+    return throughput.p95_throughput(spark.read.schema(slots.schema).parquet(out))
+
+
+PORT_P95_THROUGHPUT_SQL = f"""WITH {_INGESTED},
+i AS (SELECT datapath, port, epoch_us(lag(ts) OVER w) AS a, epoch_us(ts) AS b,
+             CAST(rx_bytes AS HUGEINT) - lag(rx_bytes) OVER w AS rx, CAST(tx_bytes AS HUGEINT) - lag(tx_bytes) OVER w AS tx
+      FROM ingested WHERE port IS NOT NULL AND rx_bytes IS NOT NULL AND tx_bytes IS NOT NULL
+      WINDOW w AS (PARTITION BY datapath, port ORDER BY ts, seq)),
+u AS (SELECT *, unnest(range(a // 300000000, (b - 1) // 300000000 + 1)) AS slot FROM i WHERE rx >= 0 AND tx >= 0 AND b > a),
+c AS (SELECT *, least(b, (slot + 1) * 300000000) - greatest(a, slot * 300000000) AS covered FROM u),
+s AS (SELECT datapath, port, slot, 8e6 * sum(CAST(rx AS DOUBLE) * covered / (b - a)) / sum(covered) AS rx,
+             8e6 * sum(CAST(tx AS DOUBLE) * covered / (b - a)) / sum(covered) AS tx FROM c GROUP BY ALL)
+SELECT datapath, port, count(*) AS slots, list_reverse_sort(list(rx))[1 + count(*) // 20] AS rx_bps_p95,
+       list_reverse_sort(list(tx))[1 + count(*) // 20] AS tx_bps_p95
+FROM s GROUP BY datapath, port
+"""
+
+
 def reply_body_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies that are empty, lack a time or carry incomplete records."""
     return replies.body_audit(_replies(spark, tables_dir))
@@ -287,6 +312,25 @@ FROM sessions GROUP BY datapath
 """
 
 
+def collection_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls due and answered, and the longest silence, in each switch session."""
+    return switches.collection_completeness(_replies(spark, tables_dir), _events(spark, tables_dir))
+
+
+COLLECTION_COMPLETENESS_SQL = f"""WITH {_SESSIONS},
+latest AS (SELECT greatest((SELECT max(ts) FROM switch_events), (SELECT max(ts) FROM port_replies)) AS t),
+s AS (SELECT datapath, start_seq, start_ts, end_ts, coalesce(end_ts, t) AS until FROM sessions, latest),
+r AS (SELECT DISTINCT datapath, ts FROM port_replies WHERE ts IS NOT NULL),
+m AS (SELECT s.datapath, start_seq, r.ts, 1 AS poll FROM s JOIN r ON r.datapath = s.datapath AND r.ts BETWEEN start_ts AND until
+      UNION ALL SELECT datapath, start_seq, unnest([start_ts, until]), 0 FROM s WHERE until >= start_ts),
+g AS (SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY datapath, start_seq ORDER BY ts) AS gap FROM m),
+l AS (SELECT datapath, start_seq, CAST(sum(poll) AS BIGINT) AS answered, max(gap) // 1000000 AS silence FROM g GROUP BY ALL)
+SELECT datapath, start_seq, start_ts, end_ts, greatest(epoch_us(until) - epoch_us(start_ts), 0) // 5000000 AS due,
+       coalesce(answered, 0) AS answered, coalesce(silence, 0) AS longest_silence
+FROM s LEFT JOIN l USING (datapath, start_seq)
+"""
+
+
 def poll_outside_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies received while their switch was not connected."""
     return switches.polls_outside_sessions(_replies(spark, tables_dir), _events(spark, tables_dir))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portpulse.models import compare
-from portpulse.models.evaluate import errors
+from portpulse.models.evaluate import errors, status_quality
 from portpulse.models.linear import LeastSquares
 from portpulse.models.preprocess import Standardizer, split_flag
 from portpulse.models.svr import KernelSVR
@@ -107,6 +107,63 @@ def test_svr_objective_falls_and_beats_a_line(spark):
     assert r2_svr > 0.95 > r2_lin
 
 
+def _exact_svr(kernel: np.ndarray, y: np.ndarray, c: float, epsilon: float) -> tuple[np.ndarray, float]:
+    """Coefficients and offset of the epsilon-insensitive regression, solved by
+    moving two dual variables at a time until the optimality conditions hold."""
+    n = len(y)
+    sign, at = np.repeat([1.0, -1.0], n), np.tile(np.arange(n), 2)
+    dual, slope = np.zeros(2 * n), np.r_[epsilon - y, epsilon + y]
+    for _ in range(200_000):
+        score = -sign * slope
+        up, down = np.where(sign > 0, dual < c, dual > 0), np.where(sign > 0, dual > 0, dual < c)
+        i = np.argmax(np.where(up, score, -np.inf))
+        apart = np.where(down, score[i] - score, 0)
+        if apart.max() < 1e-2:
+            break
+        # Of the partners, the one with which the objective falls most.
+        j = np.argmax(np.where(apart > 0, apart, 0) ** 2 / np.maximum(2 - 2 * kernel[at[i], at], 1e-12))
+        a, b = at[i], at[j]
+        step = (score[i] - score[j]) / max(kernel[a, a] + kernel[b, b] - 2 * kernel[a, b], 1e-12)
+        step = min(step, c - dual[i] if sign[i] > 0 else dual[i], dual[j] if sign[j] > 0 else c - dual[j])
+        dual[i] += sign[i] * step
+        dual[j] -= sign[j] * step
+        slope += step * sign * (kernel[a] - kernel[b])[at]
+    else:
+        raise AssertionError("the exact solver has not converged")
+    return dual[:n] - dual[n:], score[i] - apart.max() / 2
+
+
+@pytest.mark.parametrize("c", [1.0, 100.0])
+def test_svr_predicts_as_well_as_an_exact_solver(spark, c):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 3))
+    y = np.sin(2 * x[:, 0]) + x[:, 1] * x[:, 2] / 2 + rng.normal(scale=0.2, size=600)
+    rows = [(k, *map(float, r), float(v)) for k, (r, v) in enumerate(zip(x, y))]
+    data = spark.createDataFrame(rows, "seq long, a double, b double, c double, label double")
+    fitted = KernelSVR(inputCols=["a", "b", "c"], labelCol="label", C=c, epsilon=0.1, gamma=0.3, landmarks=512).fit(data.where("seq < 400"))
+    got = errors(fitted.transform(data.where("seq >= 400"))).first()["r2"]
+
+    kernel = np.exp(-0.3 * ((x[:, None] - x[None, :400]) ** 2).sum(axis=2))
+    weights, offset = _exact_svr(kernel[:400], y[:400], c, 0.1)
+    test = y[400:]
+    exact = 1 - ((test - kernel[400:] @ weights - offset) ** 2).sum() / ((test - test.mean()) ** 2).sum()
+    assert exact > 0.8 and abs(got - exact) < 0.02
+
+
+def test_status_quality_counts_each_model_on_its_own(spark):
+    limits = [0, 499_999, 500_000, 49_999_999, 50_000_000, 7 * 10**8]
+    taken = {"SVR": limits, "DecisionTree": [10, 10, 10, 10, 600_000, 10]}
+    rows = [(m, math.log1p(a), math.log1p(b)) for m, guesses in taken.items() for a, b in zip(limits, guesses)]
+    table = status_quality(spark.createDataFrame(rows, "model string, label double, prediction double"))
+    got = {(r.Model, r.status): tuple(r)[2:] for r in table.collect()}
+    assert len(got) == 12
+    assert got["DecisionTree", "Normal"] == (2, 2, 0, 0, 1.0, 0.4)
+    assert got["DecisionTree", "High"] == (2, 2, 0, 0, 0.0, 0.0)
+    assert got["DecisionTree", "Congested"] == (2, 1, 1, 0, 0.0, None)
+    assert got["LinearRegression", "High"] == (0, 0, 0, 0, None, None)
+    assert [got["SVR", s][0] for s in ("Normal", "High", "Congested")] == [2, 2, 2]
+
+
 def test_svr_close_to_full_kernel(spark):
     # With every training row as a landmark the kernel is exact; a few dozen
     # landmarks must land within 0.02 of its test R2.
