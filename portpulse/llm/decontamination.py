@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from portpulse.llm.binding import bound
 
 WIDTH = 10
-#: A benchmark of more windows than this is joined by shuffling, not broadcast.
-BROADCAST_WINDOWS = 1_000_000
+#: Windows that take more bytes than this are joined by shuffling, not broadcast.
+BROADCAST_BYTES = 1 << 27
 
 #: ASCII characters between words; the NUL character is one too.
 BETWEEN = "".join(chr(c) for c in range(1, 128) if not chr(c).isalnum())
@@ -45,31 +45,25 @@ def _runs(text: Column, length: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``hash, length, window, items``: each distinct window and the items holding it."""
+    """``hash, length, window, source, items``: each distinct window and the items
+    holding it. ``source`` is the same for windows that the same items hold."""
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
         return F.transform(starts, lambda i: F.slice(words, i, width))
 
     windows = benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(bound(_words(F.col("text")), runs)).alias("window"))
-    windows = windows.where(F.size("window") > 0)
-    return windows.groupBy("window").agg(F.collect_set("item").alias("items")).select(
-        F.xxhash64("window").alias("hash"), F.size("window").alias("length"), "window", "items"
-    )
-
+    windows = windows.where(F.size("window") > 0).groupBy("window").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    source = F.md5(F.to_json(F.struct("items")).cast("binary"))
+    return windows.select(F.xxhash64("window").alias("hash"), F.size("window").alias("length"), "window", source.alias("source"), "items")
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
-    """The documents with the benchmark text found in each.
 
-    Keeps ``docs``' columns and adds ``found``: ``n_words``, ``hits`` (0-based
-    positions of the words inside any occurrence of a window, ascending) and
-    ``items`` (ids of the items with an occurring window, sorted as strings).
-    A null or wordless text has no words and no hits; items without an id cause
-    hits but are not listed; an empty benchmark finds nothing.
-    """
+def _with_findings(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """The documents and, as ``__found``, the benchmark text found in each."""
     windows = benchmark_windows(benchmark, width).cache()
     lengths = sorted(r.length for r in windows.select("length").distinct().collect())
-    small = windows.count() <= BROADCAST_WINDOWS
+    size = F.octet_length(F.array_join("window", "")) + F.octet_length(F.array_join("items", "")) + 16 * (F.size("window") + F.size("items"))
+    small = (windows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
     hits = None
     for length in sorted({*lengths, width}, reverse=True):
         runs = docs.select(F.col("doc_id").alias("__doc"), F.posexplode(_runs(F.col("text"), length)).alias("at", "run"))
@@ -78,30 +72,49 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = WIDT
         # Position 0 holds the word count; one pass, the longest, reports it.
         met = met.where(F.col("window").isNotNull() | ((F.col("at") == 0) & F.lit(length == width)))
         hits = met if hits is None else hits.unionByName(met)
-    place = F.struct((F.col("at") - 1).alias("at"), "window", "items")
+    is_hit = F.col("at") > 0
+    # A document meets a list of items once, however many of its windows they hold.
     per_doc = hits.groupBy("__doc").agg(
-        F.max(F.when(F.col("at") == 0, F.col("run"))).alias("n_words"), F.collect_list(F.when(F.col("at") > 0, place)).alias("met")
+        F.max(F.when(F.col("at") == 0, F.col("run"))).alias("__n_words"),
+        F.collect_list(F.when(is_hit, F.struct((F.col("at") - 1).alias("at"), "window", "source"))).alias("__met"),
+        F.collect_set(F.when(is_hit, F.struct("source", "items"))).alias("__sources"),
     )
 
     def found(words: Column) -> Column:
-        met = F.filter("met", lambda m: F.slice(words, m.at + 1, F.size(m.window)) == m.window)
+        return bound(F.filter("__met", lambda m: F.slice(words, m.at + 1, F.size(m.window)) == m.window), verified)
+
+    def verified(met: Column) -> Column:
+        lists = F.filter("__sources", lambda s: F.array_contains(F.transform(met, lambda m: m.source), s.source))
         return F.struct(
-            F.col("n_words"),
+            F.col("__n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.transform(met, lambda m: F.sequence(m.at, m.at + F.size(m.window) - 1))))).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.transform(met, lambda m: m["items"])))).alias("items"),
+            F.array_sort(F.array_distinct(F.flatten(F.transform(lists, lambda s: s["items"])))).alias("items"),
         )
 
-    nothing = F.struct("n_words", F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
+    nothing = F.struct(F.col("__n_words").alias("n_words"), F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
     return (
         docs.join(per_doc, F.col("doc_id") == F.col("__doc"))
-        .withColumn("found", F.when(F.size("met") > 0, bound(_words(F.col("text")), found)).otherwise(nothing))
-        .select(*docs.columns, "found")
+        .withColumn("__found", F.when(F.size("__met") > 0, bound(_words(F.col("text")), found)).otherwise(nothing))
+        .select(*docs.columns, "__found")
     )
 
 
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
+    """The documents with the benchmark text found in each.
+
+    Keeps ``docs``' columns and adds ``found`` (an older column of that name is
+    replaced): ``n_words``, ``hits`` (0-based positions of the words inside any
+    occurrence of a window, ascending) and ``items`` (ids of the items with an
+    occurring window, sorted as strings). A null or wordless text has no words and
+    no hits; items without an id cause hits but are not listed; an empty benchmark
+    finds nothing.
+    """
+    return _with_findings(docs.drop("found"), benchmark, width).withColumnRenamed("__found", "found")
+
+
 def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
-    return find_benchmark_text(docs, benchmark, width).where(F.size("found.hits") == 0).drop("found")
+    return _with_findings(docs, benchmark, width).where(F.size("__found.hits") == 0).drop("__found")
 
 
 def without_benchmark_spans(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -109,7 +122,7 @@ def without_benchmark_spans(docs: DataFrame, benchmark: DataFrame, width: int =
     between it and the word before."""
     pieces = F.regexp_extract_all("text", F.lit(f"{GAP}*{CASED_WORD}"), F.lit(0))
     tail = F.regexp_extract("text", f"{GAP}*$", 0)
-    kept = bound(F.col("found.hits"), lambda hits: F.filter(pieces, lambda _, i: ~F.array_contains(hits, i)))
-    found = find_benchmark_text(docs, benchmark, width)
-    cut = F.when(F.size("found.hits") > 0, F.concat(F.array_join(kept, ""), tail)).otherwise(F.col("text"))
-    return found.withColumn("text", cut).drop("found").select(*docs.columns)
+    kept = bound(F.col("__found.hits"), lambda hits: F.filter(pieces, lambda _, i: ~F.array_contains(hits, i)))
+    found = _with_findings(docs, benchmark, width)
+    cut = F.when(F.size("__found.hits") > 0, F.concat(F.array_join(kept, ""), tail)).otherwise(F.col("text"))
+    return found.withColumn("text", cut).select(*docs.columns)
