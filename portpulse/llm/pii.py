@@ -4,7 +4,7 @@ Detected mentions of one identity (an address however it is capitalised, a
 number however it is punctuated) get one surrogate everywhere, drawn from a
 keyed hash, so what referred to the same person still does and nobody without
 the key can go back. Surrogates keep the mention's type, format, letter case
-and, for names, gender and script. A name found once is replaced wherever its
+and, for names, gender and script; card numbers have a valid check digit. A name found once is replaced wherever its
 document repeats a part of it, by the same part of the surrogate. A check over the whole table draws again
 wherever two identities met in one surrogate or a surrogate is somebody's real
 value. All steps are DataFrame functions.
@@ -129,6 +129,12 @@ def _surrogate(kind: Column, who: Column, attempt: Column, key: str) -> Column:
         more = F.substr(F.lpad(_number(digest, 1).cast("string"), 20, "0"), F.lit(3), longer)
         return F.concat(F.substr(who, F.lit(1), keep), F.substr(F.lpad(_number(digest).cast("string"), 20, "0"), 21 - n, n), more)
 
+    def checked(number: Column) -> Column:
+        """The number with the last digit that makes its check sum right."""
+        stem = F.substr(number, F.lit(1), F.length(number) - 1)
+        whole = F.transform(F.array(*map(F.lit, "0123456789")), lambda digit: F.concat(stem, digit))
+        return F.get(F.filter(whole, lambda n: F.call_function("luhn_check", n)), F.lit(0))
+
     def syllables(script: str) -> Column:
         """As many more syllables of the digest as the attempts have grown by."""
         return F.array_join(F.slice(F.array(*(_pick(SYLLABLES[script], digest, k) for k in range(7, 23))), F.lit(1), F.least(longer, F.lit(16))), "")
@@ -145,7 +151,7 @@ def _surrogate(kind: Column, who: Column, attempt: Column, key: str) -> Column:
     return (
         F.when(kind == "email", F.concat(letters(F.split(who, "@")[0]), F.lit("@"), F.translate(F.substring(digest, 40, 8), "0123456789", "ghijklmnop"), F.lit(".example")))
         .when(kind == "ip", F.concat(octets, F.when(longer > 0, F.concat(F.lit("."), F.substr(F.lpad(_number(digest, 1).cast("string"), 20, "0"), F.lit(3), longer))).otherwise("")))
-        .when(kind == "card", digits(F.lit(1)))
+        .when(kind == "card", bound(digits(F.lit(1)), checked))
         .when(kind == "phone", digits(F.greatest(F.length(who) - 10, F.lit(0))))
         .when(who.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
     )
