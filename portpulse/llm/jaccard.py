@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from portpulse.llm.buffers import byte_view, slices
 from portpulse.llm.components import components
+from portpulse.llm.frequent import join_counted
 from portpulse.llm.rolling import BASE, mixed, range_hashes
 from portpulse.llm.storage import stored
 
@@ -36,6 +37,8 @@ WIDTH = 5
 PERCENT = 75
 #: Cells of the shingle frequency table, and the parts it is summed in.
 CELL_BITS, CELL_PARTS = 22, 16
+#: Parts that the rows of a very common shingle are spread over.
+TURNS = 100
 #: Up to so many documents are picked from the table by a broadcast of their ids.
 BROADCAST_IDS = 1_000_000
 
@@ -170,28 +173,50 @@ def _heads(width: int, percent: int, levels: np.ndarray):
                     heads.append((found if not level.any() else found[np.argsort(level, kind="stable")])[:size])
                 sizes = [len(h) for h in heads]
                 ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-                yield pa.RecordBatch.from_arrays(
+                yield with_turns(pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate(rests), pa.int32())],
                     ["gram", "doc_id", "rest"],
-                )
+                ))
 
     return run
 
 
-def repeated_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose ``gram`` another row has too, from rows sorted by ``gram``."""
-    held = None
+def with_turns(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add ``turn``: 0 for rows whose ``gram`` is alone among the given ones, -1 for
+    the first row of any other gram, and 1 to ``TURNS`` for the rest.
+
+    Only turns up to 0 need to meet the same gram of other tasks, so a very common
+    gram sends one row for each call there, and the others elsewhere."""
+    gram = rows.column("gram").to_numpy()
+    order = np.argsort(gram, kind="stable")
+    same = np.r_[False, gram[order][1:] == gram[order][:-1], False]
+    turn = np.empty(len(gram), np.int8)
+    turn[order] = np.where(same[:-1], order % TURNS + 1, np.where(same[1:], -1, 0))
+    return pa.RecordBatch.from_arrays([*rows.columns, pa.array(turn)], [*rows.schema.names, "turn"])
+
+
+def keep_repeated_grams(rows: DataFrame) -> DataFrame:
+    """The rows whose ``gram`` another row has too; takes ``with_turns``' result."""
+    kept = rows.drop("turn").schema
+    met = rows.repartition("gram", F.greatest("turn", F.lit(0))).sortWithinPartitions("gram")
+    return met.mapInArrow(_repeated_grams, kept)
+
+
+def _repeated_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that have a turn or a neighbour of the same gram, from sorted rows."""
+    held, rows_open = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks().to_batches()[0]
         gram = rows.column("gram").to_numpy()
-        same = np.r_[rows_open if held is not None else False, gram[1:] == gram[:-1], False]
-        keep = same[:-1] | same[1:]
-        yield rows.slice(0, len(gram) - 1).filter(pa.array(keep[:-1]))
-        held, rows_open = rows.slice(len(gram) - 1), bool(same[-2])
-    if held is not None and rows_open:
-        yield held
+        same = np.r_[rows_open, gram[1:] == gram[:-1], False]
+        keep = same[:-1] | same[1:] | (rows.column("turn").to_numpy() != 0)
+        names = [name for name in rows.schema.names if name != "turn"]
+        yield rows.slice(0, len(gram) - 1).filter(pa.array(keep[:-1])).select(names)
+        held, rows_open, last = rows.slice(len(gram) - 1), bool(same[-2]), bool(keep[-1])
+    if held is not None and last:
+        yield held.select(names)
 
 
 def _overlaps(width: int, percent: int):
@@ -251,19 +276,17 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     firsts = stored(classes, "classes")
 
     levels = shingle_levels(docs, width)
-    heads = (
-        docs.mapInArrow(_heads(width, percent, levels), "gram long, doc_id long, rest int")
-        .repartition("gram").sortWithinPartitions("gram")
-        .mapInArrow(repeated_grams, "gram long, doc_id long, rest int")
-    )
+    heads = keep_repeated_grams(docs.mapInArrow(_heads(width, percent, levels), "gram long, doc_id long, rest int, turn byte"))
     sizes = firsts.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").cast("int").alias("n"))
     early = _enough(F.col("rest"), 2 * F.col("n"), percent)
     heads = stored(heads.join(sizes, "doc_id").withColumn("early", early), "heads")
-    leaders = (
+    leaders = stored(
         heads.groupBy("gram").agg(F.min(F.when(F.col("early"), F.struct("doc_id", "n", "rest"))).alias("lead"), F.count(F.lit(1)).alias("rows"))
-        .where("lead is not null and rows > 1").drop("rows")
+        .where("lead is not null and rows > 1"),
+        "leaders",
     )
-    shared = stored(heads.join(leaders, "gram"), "shared-shingles")
+    total = leaders.agg(F.sum("rows")).first()[0] or 0
+    shared = stored(join_counted(heads, leaders, ["gram"], "rows", total).drop("rows"), "shared-shingles")
     to_leader = shared.where("doc_id <> lead.doc_id").select(
         F.least("doc_id", "lead.doc_id").alias("a"), F.greatest("doc_id", "lead.doc_id").alias("b"),
         (F.col("n") + F.col("lead.n")).alias("sizes"), F.least("rest", "lead.rest").alias("rest"),

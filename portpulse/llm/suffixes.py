@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portpulse.llm.buffers import byte_view, slices
-from portpulse.llm.jaccard import repeated_grams
+from portpulse.llm.jaccard import keep_repeated_grams, with_turns
 from portpulse.llm.rolling import mixed, range_hashes
 from portpulse.llm.storage import stored
 
@@ -74,7 +74,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, offsets = byte_view(batch.column("text"))
             rows, place, _, _, grams = anchors(data, offsets)
             ids = batch.column("doc_id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(ids[rows]), pa.array((place - offsets[rows]).astype(np.int32))], ["gram", "doc_id", "at"])
+            yield with_turns(pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(ids[rows]), pa.array((place - offsets[rows]).astype(np.int32))], ["gram", "doc_id", "at"]))
 
 
 def _bits(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -275,14 +275,14 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     the first is searched; the others go whole.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    same = [F.xxhash64("text").alias("one"), F.xxhash64("text", F.lit(1)).alias("two"), F.octet_length("text").alias("size")]
+    same = [F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"), F.octet_length("text").alias("size")]
     texts = stored(docs.select("doc_id", *same), "text-hashes")
     firsts = stored(texts.join(texts.groupBy("one", "two", "size").agg(F.min("doc_id").alias("first_id")), ["one", "two", "size"]).select("doc_id", "first_id"), "first-texts")
     copies = firsts.where("doc_id <> first_id").select("doc_id")
 
     single = docs.join(copies, "doc_id", "left_anti")
-    met = single.mapInArrow(_anchor_rows, "gram long, doc_id long, at int").repartition("gram").sortWithinPartitions("gram")
-    places = stored(met.mapInArrow(repeated_grams, "gram long, doc_id long, at int").groupBy("doc_id").agg(F.collect_list("at").alias("places")), "anchors")
+    met = keep_repeated_grams(single.mapInArrow(_anchor_rows, "gram long, doc_id long, at int, turn byte"))
+    places = stored(met.groupBy("doc_id").agg(F.collect_list("at").alias("places")), "anchors")
     rows = places.agg(F.sum(F.size("places"))).first()[0] or 0
     runs = stored(docs.join(places, "doc_id").mapInArrow(_runs(1 + rows // MERGE_ROWS), _COLUMNS), "suffix-runs")
     merged = runs.where("run is not null").select("part", "n", "run").groupBy("part").applyInArrow(_merged, "doc_id long, at long, bits long")
