@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import string
 import textwrap
 from collections import Counter, defaultdict
 
@@ -24,7 +25,7 @@ from portpulse.llm.licences import TEMPLATES, find_licences
 from portpulse.llm.neighbours import nearest
 from portpulse.llm.pieces import PieceModel, decode_documents, encode_documents
 from portpulse.llm.pii import GIVEN, _styled, replace_personal_data, surrogate_table
-from portpulse.llm.secret_scan import find_secrets, labelled_findings, train_secret_model
+from portpulse.llm.secret_scan import find_secrets, labelled_findings, pattern_spans, train_secret_model
 from portpulse.llm.sharding import shard_documents
 
 SHAPE = "doc_id long, text string, lang string, score int, hits string"
@@ -112,6 +113,10 @@ def test_benchmark_text_equals_a_plain_search(spark, docs, empty):
     kept = without_benchmark_documents(docs, benchmark)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == clean
+    # Columns that are named like the search's own are left alone.
+    clash = docs.select("*", *[F.lit(7).alias(c) for c in ("found", "met", "n_words", "at", "run", "window", "items", "source", "hash")])
+    assert find_benchmark_text(clash, benchmark).where("found.n_words >= 0 and met = 7 and n_words = 7").count() == docs.count()
+    assert without_benchmark_documents(clash, benchmark).where("found = 7 and hash = 7").count() == len(clean)
     cut = without_benchmark_spans(docs, benchmark)
     assert cut.count() == docs.count()
     before = {r.doc_id: r.text for r in docs.collect()}
@@ -157,6 +162,8 @@ def test_surrogates_are_consistent_distinct_and_in_format(spark, empty):
     got = {r.doc_id: r for r in replace_personal_data(people, "key").collect()}
     assert got[1].n_replaced == 4 and "Smith" not in got[1].text and got[1].text.startswith("Mr. ")
     assert re.search(r", [a-z]{4}\.\d\d@\w+\.example, \+\d \(\d{3}\) \d{3}-\d{4}, 4\d{3} \d{4} \d{4} \d{4}$", got[1].text)
+    digits = [int(d) for d in got[1].text[-19:].replace(" ", "")]
+    assert sum(d if k % 2 else 2 * d - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
     mail = re.search(r"\S+@\w+\.example", got[1].text)[0]
     assert got[2].text.startswith(mail.upper()) and "Mrs. " in got[2].text
     assert (got[3].text, got[4].text, got[5].text) == (None, "", "clean text 12")
@@ -274,6 +281,59 @@ def test_secrets_late_in_a_long_candidate(spark):
     assert got[200] == [("model", 4, 4 + len(path) + 41)] and got[201] == []
 
 
+def test_two_secrets_in_one_run_of_characters_are_both_found(spark):
+    rng = random.Random(9)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(80)]
+    # Invented keys; in the last rows one follows an access key, or a plain word does.
+    rows = [(k, f'text token = "{key}" more {"wordsandwords" * 2}{k % 7 * "a"}') for k, key in enumerate(keys)]
+    access = "AKIA" + "Q7" * 9
+    rows += [(200, f"see {access}/{keys[0][:19]}Z{keys[1][:20]} there"), (201, f"see {access}/{'wordsandwords' * 2} there")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in find_secrets(table, train_secret_model(labelled_findings(table))).collect()}
+    assert got[200] == [("access", 4, 26), ("model", 26, 67)] and got[201] == [("access", 4, 26)]
+
+
+def test_patterns_of_secrets_equal_a_plain_search(spark):
+    rng = random.Random(10)
+    bits = ["token", "API_KEY", "secret", "=", ": ", "'", '"', " ", "AKIA", "0af", "Q7", "é", "ABCDEF0123", "deadbeef", "x/y", "\n", "a.b"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(1, 40))) for _ in range(400)]
+
+    def run(text: str, at: int, letters: str) -> int:
+        while at < len(text) and text[at] in letters:
+            at += 1
+        return at
+
+    def assigned(text: str, at: int) -> tuple[int, int] | None:
+        """End and value's length of an assignment that starts here."""
+        for word in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(word)].lower() == word:
+                k = at + len(word)
+                k = run(text, k + (text[k : k + 1] in ("'", '"')), " ")
+                if text[k : k + 1] in ("=", ":"):
+                    k = run(text, k + 1, " ")
+                    k += text[k : k + 1] in ("'", '"')
+                    end = run(text, k, string.ascii_letters + string.digits + "+/_.=-")
+                    return (end, end - k) if end > k else None
+        return None
+
+    for text in texts:
+        want = []
+        at = 0
+        while at < len(text):
+            found = assigned(text, at)
+            if found and found[1] >= 6:
+                want.append((at, 0, found[0]))
+            at = found[0] if found else at + 1
+        for kind, lead, letters, least in ((1, "AKIA", string.ascii_uppercase + string.digits, 20), (2, "", "0123456789abcdef", 24)):
+            at = 0
+            while at < len(text):
+                end = run(text, at + len(lead), letters) if text.startswith(lead, at) else at
+                if end - at >= least:
+                    want.append((at, kind, end))
+                at = max(end if end > at + len(lead) else at + 1, at + 1)
+        assert pattern_spans(text) == sorted(want), text
+
+
 def test_licences_by_line_and_by_text(spark, empty):
     rows = [(1, "Some prose.\nreleased under the MIT license\nMore."), (2, "Licensed under CC BY-NC 4.0."), (3, "license"), (4, None), (5, ""), (6, "This program is free software; you can redistribute it"), (7, "Licensed under CC BY 4.0")]
     got = {r.doc_id: [(m.line, m.licence) for m in r.licences] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
