@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portpulse.operators import cleaning, rates, switches
 from portpulse.plans import counters
 from portpulse.streaming import jobs
-from portpulse.streaming.features import FEATURE_SCHEMA, first_missing
+from portpulse.streaming.features import FEATURE_SCHEMA, LogOrder, first_missing
 from portpulse.streaming.sources import counter_stream, switch_event_stream
 from tests.fixtures import EDGE_LOG, log_frame
 
@@ -93,6 +93,15 @@ def test_first_missing_position(spark):
     assert first_missing(rows(), 7) == 7
 
 
+def test_rows_that_wait_are_written_once(spark, scratch):
+    raw = log_frame(spark, EDGE_LOG)
+    order, got = LogOrder(spark, scratch), []
+    for batch, part in enumerate(["seq in (1, 2, 3)", "seq in (4, 5, 6, 7)", "seq in (8, 9, 10)", "seq in (0, 5)", "seq > 10"]):
+        order.release(raw.where(part), batch, lambda rows, _: got.append([tuple(r) for r in rows.select("seq").collect()]))
+    assert [sorted(s for s, in rows) for rows in got] == [[], [], [], [5, 7, 8, 10], [11, 13, 14]]
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{scratch}/waiting").collect()) == list(range(1, 11))
+
+
 def test_live_switches_stream(spark, scratch):
     # Made-up connect and disconnect events: 1 MAIN, 2 MAIN, 3 DEAD, 1 DEAD, 2 DEAD, 1 MAIN.
     import datetime as dt
