@@ -107,6 +107,17 @@ def test_svr_objective_falls_and_beats_a_line(spark):
     assert r2_svr > 0.95 > r2_lin
 
 
+def test_svr_with_curvature_of_a_part_reaches_the_objective_of_all_rows(spark, monkeypatch):
+    df = _sine(spark)
+    want, got = [KernelSVR(inputCols=["x"], labelCol="label", landmarks=32, gamma=1.0) for _ in range(2)]
+    want.fit(df)
+    monkeypatch.setattr("portpulse.models.svr.DENSE_ROWS", df.count() // 3)
+    got.fit(df)
+    assert len(got.objectives) > 1
+    assert all(b < a for a, b in zip(got.objectives, got.objectives[1:]))
+    assert abs(got.objectives[-1] - want.objectives[-1]) < 0.02 * want.objectives[-1]
+
+
 def _exact_svr(kernel: np.ndarray, y: np.ndarray, c: float, epsilon: float) -> tuple[np.ndarray, float]:
     """Coefficients and offset of the epsilon-insensitive regression, solved by
     moving two dual variables at a time until the optimality conditions hold."""
