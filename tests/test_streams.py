@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portpulse.operators import cleaning, rates, switches
 from portpulse.plans import counters
+from portpulse.sources.tables import PORT_STATS
 from portpulse.streaming import jobs
 from portpulse.streaming.features import FEATURE_SCHEMA, LogOrder, first_missing
 from portpulse.streaming.sources import counter_stream, switch_event_stream
@@ -236,3 +237,5 @@ def test_late_replay_matches_recomputing_each_batch(spark, scratch):
     assert sorted(map(tuple, got.select(*rates.FEATURE_COLUMNS).collect())) == sorted(want)
     row17 = got.where("seq = 17").first()
     assert (row17["rx_rate"], row17["tx_rate"], row17["rx_rate_lag1"], row17["tx_rate_lag1"]) == (198001, 200, 499999, 300)
+    # Rebuilding a series reads samples that are typed already.
+    assert spark.read.parquet(f"{scratch}/history").drop("batch").schema == PORT_STATS
