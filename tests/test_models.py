@@ -1,8 +1,10 @@
 """Scaler, split, metrics and the four regressors."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from portpulse.models import compare
 from portpulse.models.evaluate import errors, status_quality
 from portpulse.models.linear import LeastSquares
 from portpulse.models.preprocess import Standardizer, split_flag
-from portpulse.models.svr import KernelSVR
+from portpulse.models.svr import KernelSVR, _predict_udf, rbf
 from portpulse.plans import counters, models
 
 
@@ -243,7 +245,7 @@ def test_model_drift_brute_force(spark):
 
 
 def test_svr_landmarks_are_distinct_inputs_of_a_mostly_idle_table(spark):
-    from portpulse.models.svr import KernelSVR
+    from portpulse.models.svr import KernelSVR, _predict_udf, rbf
 
     # Made-up inputs: nine rows in ten are one idle port's repeated row.
     data = spark.range(8000).selectExpr("if(id % 10 = 0, id, 0) * 1.0D as x").repartition(3)
@@ -259,3 +261,17 @@ def test_constant_label_is_fitted_perfectly_despite_rounding(spark):
     rows = spark.createDataFrame([(10, k) for k in range(7)], "rx_rate long, tx_rate long")
     assert line_errors(rows, float(np.log1p(10)), 0.0).first()["r2"] == 1.0
     assert line_errors(rows, 1.0, 0.0).first()["r2"] == 0.0
+
+
+def test_svr_prediction_keeps_memory_below_the_kernel_matrix():
+    random = np.random.default_rng(3)  # made-up inputs and weights
+    landmarks, alpha, x = random.normal(size=(512, 2)), random.normal(size=512), random.normal(size=(5000, 2))
+    predict = _predict_udf(landmarks, alpha, 0.5, 0.7).func
+    tracemalloc.start()
+    try:
+        got = predict(pd.DataFrame(x))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(got, rbf(x, landmarks, 0.7) @ alpha + 0.5, rtol=1e-9, atol=1e-9)
+    assert peak < 5000 * 512 * 8 / 4
