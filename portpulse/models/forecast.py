@@ -7,13 +7,13 @@ series and tested on the later part, beside the forecast of no change.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portpulse.constants import SERIES
 from portpulse.functions.traffic import congestion_status
 from portpulse.models.linear import LeastSquares
-from portpulse.operators.series import global_position, previous_in_series, seq_bucket
+from portpulse.operators.series import seq_bucket
 
 #: Known when an interval ends: its rates and those of the interval before it.
 INPUTS = ["rx_rate", "rx_rate_lag1", "tx_rate", "tx_rate_lag1"]
@@ -27,17 +27,26 @@ def forecast_rows(features: DataFrame) -> DataFrame:
     Of a series of n rows the last ``ceil(3n / 10)`` are ``test`` rows. The row
     before them is in neither part, as its target is held out; the others ``train``.
     """
-    rows = features.select("seq", *SERIES, *INPUTS, seq_bucket("seq", 20).alias(_BUCKET))
-    # The next row is the previous one when counted from the end.
-    turned = rows.withColumns({"__turned": -F.col("seq"), _BUCKET: -F.col(_BUCKET)})
-    paired = previous_in_series(turned, SERIES, _BUCKET, ["__turned"], ["rx_rate"], prefix="next_")
-    placed = paired.join(global_position(rows, SERIES, _BUCKET, ["seq"], "__at").select("seq", "__at"), "seq")
-    sizes = placed.groupBy(*SERIES).agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    trained = F.col("__n") - F.ceil(3 * F.col("__n") / 10)
-    at = F.col("__at") - F.col("__first")
-    part = F.when(at >= trained, "test").when(at + 1 < trained, "train")
+    # One row per series and bucket holds its samples in order; what a run needs of
+    # the others is one small row, so the samples are shuffled once.
+    sample = F.struct("seq", *INPUTS)
+    runs = features.groupBy(*SERIES, seq_bucket("seq", 20).alias(_BUCKET)).agg(F.sort_array(F.collect_list(sample)).alias("run"))
+    ends = runs.select(*SERIES, _BUCKET, F.size("run").alias("rows"), F.col("run")[0].alias("first"))
+    series = Window.partitionBy(*SERIES).orderBy(_BUCKET)
+    every = Window.partitionBy(*SERIES).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    around = ends.select(
+        *SERIES, _BUCKET, F.lead("first").over(series).alias("after"), F.sum("rows").over(every).alias("n"),
+        (F.sum("rows").over(series) - F.col("rows")).alias("before"),
+    )
+    following = F.concat(F.slice("run", 2, F.size("run")), F.array("after"))
+    paired = runs.join(around, [*SERIES, _BUCKET], "left").withColumn("following", following)
+    placed = paired.select(*SERIES, "n", "before", F.posexplode(F.arrays_zip("run", "following")).alias("at", "pair")).select(
+        "pair.run.*", *SERIES, F.col("pair.following.rx_rate").alias("next_rx_rate"), "n", (F.col("before") + F.col("at")).alias("at")
+    )
+    trained = F.col("n") - F.ceil(3 * F.col("n") / 10)
+    part = F.when(F.col("at") >= trained, "test").when(F.col("at") + 1 < trained, "train")
     logs = [F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in [*INPUTS, "next_rx_rate"]]
-    return placed.join(sizes, SERIES).select("seq", *SERIES, "rx_rate", "next_rx_rate", *logs, part.alias("part"))
+    return placed.select("seq", *SERIES, "rx_rate", "next_rx_rate", *logs, part.alias("part"))
 
 
 def fit_forecast(rows: DataFrame) -> PipelineModel:

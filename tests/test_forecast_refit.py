@@ -58,3 +58,19 @@ def test_refit_keeps_the_better_model(spark, sf001, scratch):
     newest = log_rows(features.orderBy(F.desc("seq")).limit(n - 3 * n // 4))
     mae = model.transform(newest).agg(F.avg(F.abs(F.expm1("label") - F.expm1("prediction")))).first()[0]
     assert math.isclose(mae, got[better].mae, rel_tol=1e-6)
+
+
+def test_forecast_rows_shuffle_the_features_once(spark):
+    # Rows made up for the test: two series over three blocks of the log.
+    rows = [(seq, 1, port, seq % 97, 5, 7, 9) for port in (1, 2) for seq in range(port, 3 * 2**20, 2**18)]
+    features = spark.createDataFrame(rows, "seq long, datapath long, port long, rx_rate long, rx_rate_lag1 long, tx_rate long, tx_rate_lag1 long")
+    made = forecast_rows(features.repartition(3))
+    got = {r.seq: (r.next_rx_rate, r.part) for r in made.collect()}
+    for port in (1, 2):
+        seqs = [r[0] for r in rows if r[2] == port]
+        assert [got[s] for s in seqs] == [
+            ((seqs[k + 1] % 97 if k < 11 else None), "test" if k >= 8 else "train" if k < 7 else None) for k in range(12)
+        ]
+    # Samples travel packed into runs, or as single rows if they are sorted or joined one by one.
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and plan.count("Join") == 1
