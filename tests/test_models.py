@@ -275,3 +275,34 @@ def test_svr_prediction_keeps_memory_below_the_kernel_matrix():
         tracemalloc.stop()
     np.testing.assert_allclose(got, rbf(x, landmarks, 0.7) @ alpha + 0.5, rtol=1e-9, atol=1e-9)
     assert peak < 5000 * 512 * 8 / 4
+
+
+def test_compared_models_predict_each_test_row_once(spark):
+    # Rows made up for the test; the label is linear in one feature.
+    rows = [(s, float(s % 7), float(s % 5), float(s % 3), 1.0, float(2**60), 2.0 + s % 7, 2**60 + s % 2) for s in range(400)]
+    logs = spark.createDataFrame(rows, "seq long, f_rx_lag double, f_tx_lag double, f_tx double, port double, datapath double, label double, switch long")
+    predicted, seen = spark.sparkContext.accumulator(0), {}
+
+    class Counted(LeastSquares):
+        def _fit(self, dataset):
+            model = super()._fit(dataset)
+            plain = model._transform
+
+            def transform(data):
+                @F.udf("double")
+                def count(p):
+                    predicted.add(1)
+                    return p
+
+                return plain(data).withColumn("prediction", count("prediction"))
+
+            model._transform = transform
+            return model
+
+    def scored(name, predictions):
+        seen[name] = {(r.seq, r.switch) for r in predictions.collect()}
+
+    fitted = {"LinearRegression": Counted(inputCols=compare.SCALED_FEATURES, labelCol="label")}
+    assert compare.compare_models(spark, logs, fitted, on_scored=scored).first()["MAE"] < 1e-6
+    assert predicted.value == len(seen["LinearRegression"]) > 0
+    assert seen["LinearRegression"] <= {(r[0], r[-1]) for r in rows}
