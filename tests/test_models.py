@@ -12,7 +12,7 @@ from portpulse.models import compare
 from portpulse.models.evaluate import errors, status_quality
 from portpulse.models.linear import LeastSquares
 from portpulse.models.preprocess import Standardizer, split_flag
-from portpulse.models.svr import KernelSVR, _predict_udf, rbf
+from portpulse.models.svr import KernelSVR, _predict_udf, _summed, rbf
 from portpulse.plans import counters, models
 
 
@@ -120,6 +120,14 @@ def test_svr_with_curvature_of_a_part_reaches_the_objective_of_all_rows(spark, m
     assert abs(got.objectives[-1] - want.objectives[-1]) < 0.02 * want.objectives[-1]
 
 
+def test_svr_sends_few_matrices_whatever_the_partitions(spark, monkeypatch):
+    df, seen, cores = _sine(spark).repartition(40), [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("portpulse.models.svr.DENSE_ROWS", df.count() // 3)
+    monkeypatch.setattr("portpulse.models.svr._summed", lambda sums, parts: seen.append(parts) or _summed(sums, parts))
+    KernelSVR(inputCols=["x"], labelCol="label", landmarks=8, gamma=1.0, maxIter=2).fit(df)
+    assert set(seen) == {cores, 40}
+
+
 def _exact_svr(kernel: np.ndarray, y: np.ndarray, c: float, epsilon: float) -> tuple[np.ndarray, float]:
     """Coefficients and offset of the epsilon-insensitive regression, solved by
     moving two dual variables at a time until the optimality conditions hold."""
@@ -245,7 +253,7 @@ def test_model_drift_brute_force(spark):
 
 
 def test_svr_landmarks_are_distinct_inputs_of_a_mostly_idle_table(spark):
-    from portpulse.models.svr import KernelSVR, _predict_udf, rbf
+    from portpulse.models.svr import KernelSVR, _predict_udf, _summed, rbf
 
     # Made-up inputs: nine rows in ten are one idle port's repeated row.
     data = spark.range(8000).selectExpr("if(id % 10 = 0, id, 0) * 1.0D as x").repartition(3)
